@@ -1,0 +1,31 @@
+"""Nested values: lifting struct fields, exploding arrays, arrays to columns."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def flatten_struct(df: DataFrame, paths: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Lift nested fields to top-level columns: ``{output: "a.b.c"}``.  Unused nested fields are pruned from the scan."""
+    return df.select(*keep, *[F.col(p).alias(n) for n, p in paths.items()])
+
+
+def explode_records(df: DataFrame, column: str, keep: Sequence[str] = (), position: str | None = None, alias: str = "item") -> DataFrame:
+    """One row per array element; a NULL or empty array gives no row."""
+    if position:
+        return df.select(*keep, F.posexplode(F.col(column)).alias(position, alias))
+    return df.select(*keep, F.explode(F.col(column)).alias(alias))
+
+
+def join_array(c: Column | str, sep: str = ", ") -> Column:
+    """Join array elements with ``sep``; NULL elements become empty text."""
+    return F.array_join(F.col(c) if isinstance(c, str) else c, sep, "")
+
+
+def array_to_columns(df: DataFrame, column: str, names: Sequence[str], offset: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """Array positions ``offset`` .. ``offset + len(names) - 1`` as named text columns; missing cells are empty text."""
+    arr = F.col(column)
+    return df.select(*keep, *[F.coalesce(F.get(arr, offset + i), F.lit("")).alias(n) for i, n in enumerate(names)])

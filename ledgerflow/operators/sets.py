@@ -1,0 +1,20 @@
+"""Set operations by column name (never by position)."""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def union_all(*dfs: DataFrame) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def union_distinct(*dfs: DataFrame) -> DataFrame:
+    return union_all(*dfs).distinct()
+
+
+def except_all(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Bag difference; NULL equals NULL."""
+    return left.exceptAll(right.select(*left.columns))

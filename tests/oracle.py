@@ -1,0 +1,58 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import decimal
+import glob
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+
+def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchdf()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 6)
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, pd.Timestamp):
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.date().isoformat() if v.time() == datetime.time(0) else v.isoformat()
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    if hasattr(v, "item"):
+        return _norm(v.item())
+    return v
+
+
+def rows(pdf: pd.DataFrame, columns) -> list[tuple]:
+    out = []
+    for rec in pdf[list(columns)].itertuples(index=False, name=None):
+        out.append(tuple(_norm(v) for v in rec))
+    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def assert_same_rows(spark_df, tables_dir: str, sql: str, columns=None):
+    columns = columns or spark_df.columns
+    got = rows(spark_df.toPandas(), columns)
+    want = rows(duckdb_result(tables_dir, sql), columns)
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
