@@ -30,13 +30,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str])
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"__latest.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def dedup_identical(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop repeated deliveries whose rows are identical copies sharing ``keys``.
-
-    Apply row filters and projections first: Catalyst cannot push a filter
-    on a non-key column below this step.
+def dedup_identical(df: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of rows that are identical copies (same id, same values).
+
+    Written as ``distinct`` over the projected columns: exact because copies
+    are identical, and planned as a hash aggregate keyed by the whole row
+    (no per-column ``first`` buffers, no sort).  The id is part of the key,
+    so the shuffle spreads evenly however skewed other columns are.  Apply
+    row filters and projections before it so they reach the scan.
     """
-    return df.dropDuplicates(list(keys))
+    return df.distinct()
 
 
 def partition_total(df: DataFrame, keys: Sequence[str], value: str, alias: str) -> DataFrame:

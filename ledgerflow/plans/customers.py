@@ -123,3 +123,77 @@ def rematch_queue(customer_master: DataFrame) -> DataFrame:
         F.when((tax != NO_VALUE) & valid_tax_id(tax, "country"), tax).alias("tax_id"),
         canonical_country("country").alias("country"),
     )
+
+
+# Reference SQL (DuckDB) for the tests.  The current row is picked with
+# ROW_NUMBER here, unlike the struct aggregate above.
+
+_CURRENT_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in CUSTOMER_COLUMNS if c not in ("party_number", "updated_at"))
+
+CURRENT_CUSTOMERS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_number ORDER BY updated_at DESC NULLS LAST, {_CURRENT_ORDER}) AS rn
+  FROM customer_master) WHERE rn = 1
+"""
+
+UPSERT_CUSTOMER_MASTER_SQL = CURRENT_CUSTOMERS_SQL
+
+
+def _clean_sql(c: str, width: int | None = None) -> str:
+    inner = f"replace(replace(trim({c}, ' '), chr(13), ''), chr(10), '')"
+    return f"substr({inner}, 1, {width})" if width else inner
+
+
+STAGE_CUSTOMERS_SQL = f"""
+WITH k AS (SELECT *, {_clean_sql('party_number', 48)} AS customer_key FROM customer_master),
+cur AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_key ORDER BY updated_at DESC NULLS LAST,
+                                 party_number DESC NULLS LAST, {_CURRENT_ORDER}) AS rn FROM k) WHERE rn = 1)
+SELECT customer_key, {_clean_sql('party_name', 90)} AS customer_name,
+       {_clean_sql('address1', 90)} AS address1, {_clean_sql('address2', 90)} AS address2,
+       {_clean_sql('address3', 90)} AS address3, {_clean_sql('address4', 90)} AS address4,
+       {_clean_sql('city', 90)} AS city, {_clean_sql('coalesce(state, province)', 32)} AS state,
+       CASE WHEN country = 'US' AND length(postal_code) < 5 THEN lpad(postal_code, 5, '0') ELSE postal_code END AS postal_code,
+       {_clean_sql('country')} AS country, {_clean_sql('party_number')} AS account_number,
+       {_clean_sql('tax_registration_number', 60)} AS tax_registration_number,
+       968 AS system_id, 'P' AS status, '{CUSTOMER_SOURCE_NAME}' AS source_name, DATE '2024-07-15' AS load_date
+FROM cur
+"""
+
+MULTIBYTE_NAMES_SQL = """
+SELECT DISTINCT party_number, party_name, length(party_name) AS chars, octet_length(encode(party_name)) AS bytes
+FROM customer_master WHERE length(party_name) <> octet_length(encode(party_name))
+"""
+
+_COUNTRY_SQL = """CASE WHEN contains(lower({c}), 'china') THEN 'China' WHEN contains(lower({c}), 'korea') THEN 'Korea'
+     WHEN contains(lower({c}), 'taiwan') THEN 'Taiwan' WHEN contains(lower({c}), 'japan') THEN 'Japan' END"""
+
+_TAX_OK_SQL = """coalesce((length({t}) >= 15 AND contains(lower({c}), 'china')) OR (length({t}) >= 13 AND contains(lower({c}), 'korea'))
+     OR (length({t}) >= 10 AND contains(lower({c}), 'taiwan')) OR (length({t}) >= 12 AND contains(lower({c}), 'japan')), false)"""
+
+CANONICAL_COUNTRIES_SQL = f"""
+SELECT raw_country, {_COUNTRY_SQL.format(c='raw_country')} AS country
+FROM (SELECT DISTINCT country AS raw_country FROM customer_master WHERE country IS NOT NULL)
+"""
+
+VALID_TAX_IDS_SQL = f"""
+SELECT party_number, tax_registration_number, country,
+       {_TAX_OK_SQL.format(t='tax_registration_number', c='country')} AS valid
+FROM (SELECT DISTINCT party_number, tax_registration_number, country FROM customer_master
+      WHERE tax_registration_number IS NOT NULL AND tax_registration_number <> '?')
+"""
+
+REMATCH_QUEUE_SQL = f"""
+WITH cur AS ({CURRENT_CUSTOMERS_SQL})
+SELECT party_number, party_name AS company_name, nullif(address1, '.') AS street, nullif(po_box, '?') AS po_box,
+       city, state, postal_code, country AS raw_country, telephone, nullif(duns_number, '999999999') AS duns_number,
+       duns_confidence, source_system,
+       CASE WHEN tax_registration_number <> '?' AND {_TAX_OK_SQL.format(t='tax_registration_number', c='country')}
+            THEN tax_registration_number END AS tax_id,
+       {_COUNTRY_SQL.format(c='country')} AS country
+FROM cur
+WHERE (duns_number IS NULL OR duns_number = '999999999')
+  AND octet_length(encode(party_name)) > length(party_name)
+  AND duns_confidence < 100
+  AND {_COUNTRY_SQL.format(c='country')} IS NOT NULL
+"""
