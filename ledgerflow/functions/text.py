@@ -111,9 +111,13 @@ def valid_tax_id(tax_id: ColumnLike, country: ColumnLike, min_lengths: dict[str,
     return F.coalesce(out, F.lit(False))
 
 
-# Split points for document tokens: Unicode white space plus the four ASCII
-# information separators U+001C..U+001F, which plain \s does not cover.
-TOKEN_SPLIT = r"(?U)[\s\x{1c}-\x{1f}]+"
+# Split points for document tokens: the Unicode White_Space characters plus
+# the four ASCII information separators U+001C..U+001F, listed explicitly
+# (a literal class is about twice as fast as Java's (?U)\s on long texts).
+TOKEN_SPLIT = (
+    r"[\t\n\x{0b}\x{0c}\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+)
 
 
 def tokenize(c: ColumnLike, strip: str = "@#$%") -> Column:

@@ -57,7 +57,10 @@ def keyword_hits(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None =
 def keyword_counts(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Occurrences of each keyword per document and category; zero counts are left out."""
     hits = keyword_hits(docs, keywords)
-    return hits.select("doc_id", F.inline("hits")).where(F.col("occurrences") > 0)
+    # inline_outer: a plain inline makes Spark copy the whole per-row
+    # expression into an inferred "non-empty array" filter; the outer form's
+    # NULL rows are dropped by the count predicate anyway.
+    return hits.select("doc_id", F.inline_outer("hits")).where(F.col("occurrences") > 0)
 
 
 def category_scores_from_counts(counts: DataFrame) -> DataFrame:
@@ -76,7 +79,7 @@ def category_scores(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None
         )
         for cat in keywords
     ])
-    return hits.select("doc_id", F.inline(scores)).where(F.col("score") > 0)
+    return hits.select("doc_id", F.inline_outer(scores)).where(F.col("score") > 0)
 
 
 def near_empty_documents(docs: DataFrame, min_bytes: int = NEAR_EMPTY_BYTES) -> DataFrame:
