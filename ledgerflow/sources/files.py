@@ -28,9 +28,10 @@ def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def scan_json_document(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Each file is one (possibly large) JSON document and becomes one row."""
-    reader = spark.read.option("multiLine", True)
+def scan_json_document(spark: SparkSession, path: str, schema: T.StructType | None = None, one_per_file: bool = True) -> DataFrame:
+    """JSON documents as rows: each file is one (possibly large) document, or with
+    ``one_per_file=False`` each line of a file is one document."""
+    reader = spark.read.option("multiLine", one_per_file)
     return reader.schema(schema).json(path) if schema is not None else reader.json(path)
 
 
