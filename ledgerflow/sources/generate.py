@@ -1,0 +1,21 @@
+"""Generated tables: integer series, typed empty results and SQL over named frames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def integer_series(spark: SparkSession, n: int, name: str = "n") -> DataFrame:
+    """Rows 1 to ``n``."""
+    return spark.range(1, n + 1).withColumnRenamed("id", name)
+
+
+def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
+    """A typed empty result, for runs with no new data."""
+    return spark.createDataFrame([], schema)
+
+
+def sql_over_frames(spark: SparkSession, query: str, args: dict | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames referenced by name (``{orders}``) with named parameters (``:as_of``)."""
+    return spark.sql(query, args=args, **frames)
