@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.jobs import accounts as jobs
 from ledgerflow.plans import accounts
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 CASES = [
     (jobs.account_features, accounts.ACCOUNT_FEATURES_SQL),

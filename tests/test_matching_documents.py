@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from ledgerflow.jobs import documents as doc_jobs
 from ledgerflow.jobs import matching as match_jobs
 from ledgerflow.plans import documents, matching
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 CASES = [
     (match_jobs.flatten_match_candidates, matching.FLATTEN_MATCH_CANDIDATES_SQL),
@@ -66,6 +66,7 @@ def test_keyword_tokens_strip_marks_but_keep_punctuation(spark):
 def test_fetch_calls_once_per_request_and_records_errors(spark, tmp_path):
     reqs = spark.createDataFrame([("1", "name=a"), ("2", "name=a"), ("3", "name=boom")], "party_number string, query string")
 
+    # A made-up match service for the test: one reply per query, one failure.
     def factory():
         def client(query):
             if "boom" in query:

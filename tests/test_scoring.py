@@ -5,7 +5,7 @@ import pytest
 
 from ledgerflow.jobs import scoring as jobs
 from ledgerflow.plans import scoring
-from tests.oracle import assert_same_rows, duckdb_result
+from tests.duckdb_check import assert_same_rows, duckdb_result
 
 CASES = [
     ("revenue_size_rank", scoring.REVENUE_SIZE_RANK_SQL),

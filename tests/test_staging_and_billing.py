@@ -7,7 +7,7 @@ from ledgerflow.jobs import billing as billing_jobs
 from ledgerflow.jobs import customers as customer_jobs
 from ledgerflow.jobs import staging as staging_jobs
 from ledgerflow.plans import billing, customers, staging
-from tests.oracle import assert_same_rows
+from tests.duckdb_check import assert_same_rows
 
 CASES = [
     (billing_jobs.distinct_billing_lines, billing.DISTINCT_BILLING_LINES_SQL),
