@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import customers
-from ledgerflow.session import scratch_path
+from ledgerflow.session import path_exists, scratch_path
 from ledgerflow.sources.files import scan_csv, sink_csv, sink_parquet
 from ledgerflow.sources.tables import Tables
 
@@ -19,13 +19,7 @@ def upsert_customer_master(spark: SparkSession, tables_dir: str, master: str | N
     deliveries = Tables(spark, tables_dir).customer_master
     if master is None:
         return customers.upsert_customer_master(None, deliveries)
-    try:
-        current = spark.read.schema(deliveries.schema).parquet(master)
-        current.limit(0).collect()
-    except Exception as exc:  # first load: no master table yet
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        current = None
+    current = spark.read.schema(deliveries.schema).parquet(master) if path_exists(spark, master) else None
     merged = customers.upsert_customer_master(current, deliveries)
     staged = f"{master}.next"
     sink_parquet(merged, staged)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import staging
 from ledgerflow.plans.customers import stage_customers as stage_customer_rows
-from ledgerflow.session import scratch_path
+from ledgerflow.session import path_exists, scratch_path
 from ledgerflow.sources.files import sink_parquet
 from ledgerflow.sources.tables import SCHEMAS, Tables
 
@@ -102,15 +102,12 @@ def fiscal_month_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
 
     added_path = f"{output}/account_keys_added"
     existing = account_keys.select("bu_account_key", "erp_id", "bu_account", "created_at")
-    try:
+    if path_exists(spark, added_path):
         earlier = spark.read.parquet(added_path).where(F.col("fiscal_month_id") != month.fiscal_month_id)
         existing = existing.unionByName(
             earlier.select("bu_account_key", F.lit(None).cast("int").alias("erp_id"), "bu_account",
                            F.lit(None).cast("timestamp_ntz").alias("created_at"))
         )
-    except Exception as exc:  # no month has added keys yet
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
 
     lines = staging.month_invoice_lines(billing, month)
     rows = staging.month_authorizations(authorizations, month)

@@ -74,3 +74,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def path_in(folder: str, name: str) -> str:
     return os.path.join(folder, name) if "://" not in folder else f"{folder.rstrip('/')}/{name}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, checked through the session's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

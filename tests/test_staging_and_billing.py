@@ -118,3 +118,10 @@ def test_fiscal_month_load_is_restartable(spark, sf_dir, tmp_path):
     assert keys.count() == keys.select("bu_account_key").distinct().count() == int(first["new_account_count"])
     orders = spark.read.parquet(f"{out}/stage_orders")
     assert orders.count() == int(first["direct_order_count"] + first["indirect_order_count"])
+
+
+def test_upsert_into_master_is_idempotent(spark, sf_dir, tmp_path):
+    master = str(tmp_path / "master")
+    first = sorted(map(tuple, customer_jobs.upsert_customer_master(spark, sf_dir, master=master).collect()))
+    second = sorted(map(tuple, customer_jobs.upsert_customer_master(spark, sf_dir, master=master).collect()))
+    assert first == second and len(first) == len({r[0] for r in first})
