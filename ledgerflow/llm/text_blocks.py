@@ -85,6 +85,13 @@ class TextBlock:
     def values(self) -> np.ndarray:
         return (_CASELESS if self.caseless else _EXACT)[self.data]
 
+    def fold_accents(self) -> None:
+        """Also treat the accented Latin capitals À to Þ as their small letters."""
+        second = np.flatnonzero(self.data[:-1] == 0xC3) + 1
+        letter = self.data[second]
+        capital = (letter >= 0x80) & (letter <= 0x9E) & (letter != 0x97)
+        self.values[second[capital]] = _CASELESS[letter[capital] + 0x20]
+
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
         """Hash of ``data[start:end]`` for each pair; equal strings get equal hashes wherever they stand."""
         prefix = np.zeros(len(self.data) + 1, dtype=np.uint64)
