@@ -8,26 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import billing
 from ledgerflow.session import scratch_path
-from ledgerflow.sources.files import sink_csv, sink_parquet
+from ledgerflow.sources.files import materialize, sink_csv, sink_parquet
 from ledgerflow.sources.tables import Tables
 
 
 def distinct_billing_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """De-duplicated billing lines; with ``output`` they replace the previous copy there and are read back."""
-    result = billing.distinct_billing_lines(Tables(spark, tables_dir).billing_lines)
-    if output:
-        sink_parquet(result, output)
-        return spark.read.parquet(output)
-    return result
+    """Write the de-duplicated billing lines, replacing the copy at ``output``, and return them."""
+    lines = billing.distinct_billing_lines(Tables(spark, tables_dir).billing_lines)
+    return materialize(lines, output or scratch_path(spark, "distinct-billing-lines"))
 
 
 def sample_billing_lines(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42, output: str | None = None
 ) -> DataFrame:
-    """One-percent sample; with ``output`` it is written as a single CSV file with a header."""
+    """One-percent sample, written as a single CSV file with a header."""
     result = billing.sample_billing_lines(Tables(spark, tables_dir).billing_lines, fraction, seed)
-    if output:
-        sink_csv(result, output, single_file=True)
+    sink_csv(result, output or scratch_path(spark, "billing-sample"), single_file=True)
     return result
 
 

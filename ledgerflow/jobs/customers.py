@@ -7,33 +7,33 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import customers
-from ledgerflow.session import path_exists, scratch_path
-from ledgerflow.sources.files import scan_csv, sink_csv, sink_parquet
+from ledgerflow.session import list_folder, path_exists, scratch_path
+from ledgerflow.sources.files import materialize, scan_csv, sink_csv
 from ledgerflow.sources.tables import Tables
 
 AS_OF = dt.date(2024, 7, 15)
 
 
 def upsert_customer_master(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
-    """Merge the delivered versions into the master table at ``master`` (created when absent) and return it."""
+    """Merge the delivered versions into the master table at ``master`` (created when absent) and return it.
+
+    Each run writes a new version folder beside the older ones.  A version
+    counts only once Spark has marked it complete, so a run that stops half
+    way changes nothing.
+    """
     deliveries = Tables(spark, tables_dir).customer_master
-    if master is None:
-        return customers.upsert_customer_master(None, deliveries)
-    current = spark.read.schema(deliveries.schema).parquet(master) if path_exists(spark, master) else None
+    master = master or scratch_path(spark, "customer-master")
+    versions = sorted(int(name.removeprefix("version-")) for name in list_folder(spark, master) if name.startswith("version-"))
+    complete = [n for n in versions if path_exists(spark, f"{master}/version-{n}/_SUCCESS")]
+    current = spark.read.schema(deliveries.schema).parquet(f"{master}/version-{complete[-1]}") if complete else None
     merged = customers.upsert_customer_master(current, deliveries)
-    staged = f"{master}.next"
-    sink_parquet(merged, staged)
-    result = spark.read.parquet(staged)
-    sink_parquet(result, master)
-    return spark.read.parquet(master)
+    return materialize(merged, f"{master}/version-{versions[-1] + 1 if versions else 1}")
 
 
 def stage_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
-    result = customers.stage_customers(Tables(spark, tables_dir).customer_master, as_of)
-    if output:
-        sink_parquet(result, output)
-        return spark.read.parquet(output)
-    return result
+    """Write the staged customers (to a new folder without ``output``) and return them."""
+    staged = customers.stage_customers(Tables(spark, tables_dir).customer_master, as_of)
+    return materialize(staged, output or scratch_path(spark, "stage-customers"))
 
 
 def export_staged_customers_csv(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
@@ -56,9 +56,6 @@ def valid_tax_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rematch_queue(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Re-match queue; with ``output`` the queue table's contents are replaced in one write."""
-    result = customers.rematch_queue(Tables(spark, tables_dir).customer_master)
-    if output:
-        sink_parquet(result, output)
-        return spark.read.parquet(output)
-    return result
+    """Replace the re-match queue at ``output`` (a new folder by default) and return it."""
+    queue = customers.rematch_queue(Tables(spark, tables_dir).customer_master)
+    return materialize(queue, output or scratch_path(spark, "rematch-queue"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import staging
 from ledgerflow.plans.customers import stage_customers as stage_customer_rows
 from ledgerflow.session import path_exists, scratch_path
-from ledgerflow.sources.files import sink_parquet
+from ledgerflow.sources.files import materialize
 from ledgerflow.sources.tables import SCHEMAS, Tables
 
 AS_OF = staging.AS_OF
@@ -24,33 +24,71 @@ def fiscal_month_bounds(spark: SparkSession, tables_dir: str, as_of: dt.date = A
     return staging.fiscal_month_bounds(Tables(spark, tables_dir).fiscal_calendar, as_of)
 
 
-def stage_invoices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stage_invoices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
+    """Write the month's invoice staging table (a new folder without ``output``) and return it."""
     t = Tables(spark, tables_dir)
     lines = staging.month_invoice_lines(t.billing_lines, _month(t, as_of))
-    return staging.stage_invoices(lines, t.business_units, as_of)
+    return materialize(staging.stage_invoices(lines, t.business_units, as_of), output or scratch_path(spark, "stage-invoices"))
 
 
-def stage_invoice_products(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stage_invoice_products(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write the month's invoice products and return them."""
     t = Tables(spark, tables_dir)
-    return staging.stage_invoice_products(staging.month_invoice_lines(t.billing_lines, _month(t, as_of)), as_of)
+    products = staging.stage_invoice_products(staging.month_invoice_lines(t.billing_lines, _month(t, as_of)), as_of)
+    return materialize(products, output or scratch_path(spark, "stage-invoice-products"))
 
 
-def assign_account_keys(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+KEY_SCHEMA = "bu_account_key string, bu_account string, is_new boolean, fiscal_month_id int"
+
+
+def _append_keys(rows: DataFrame, account_keys: DataFrame, month: staging.LoadMonth, path: str) -> tuple[DataFrame, DataFrame]:
+    """Key the month's unseen names and append their keys to the table at ``path``.
+
+    Every key stored there or in ``account_keys`` counts as existing, so a
+    key never changes once issued and a rerun appends nothing.  Returns all
+    keys, and those that this month added in any of its runs.
+    """
+    spark = rows.sparkSession
+    known = account_keys.select("bu_account_key", "bu_account")
+    if path_exists(spark, path):
+        stored = spark.read.schema(KEY_SCHEMA).parquet(path)
+        known = known.unionByName(stored.select("bu_account_key", "bu_account"))
+    _, new_keys = staging.assign_account_keys(rows, known)
+    (new_keys.withColumn("fiscal_month_id", F.lit(month.fiscal_month_id))
+     .write.mode("append").partitionBy("fiscal_month_id").parquet(path))
+    stored = spark.read.schema(KEY_SCHEMA).parquet(path)
+    added = stored.where(F.col("fiscal_month_id") == month.fiscal_month_id)
+    old = account_keys.select("bu_account_key", "bu_account", F.lit(False).alias("is_new"))
+    return old.unionByName(stored.drop("fiscal_month_id")), added.drop("fiscal_month_id")
+
+
+def assign_account_keys(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
+    """Append keys for the month's new client names to the key table at ``output`` and return every key."""
     t = Tables(spark, tables_dir)
-    rows = staging.month_authorizations(t.authorizations, _month(t, as_of))
-    return staging.assign_account_keys(rows, t.account_keys)[0]
+    month = _month(t, as_of)
+    rows = staging.month_authorizations(t.authorizations, month)
+    return _append_keys(rows, t.account_keys, month, output or scratch_path(spark, "account-keys-added"))[0]
 
 
-def stage_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stage_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
+    """Write the newly keyed accounts and then the order lines that use them, in two folders of ``output``."""
     t = Tables(spark, tables_dir)
-    rows = staging.month_authorizations(t.authorizations, _month(t, as_of))
-    all_keys, _ = staging.assign_account_keys(rows, t.account_keys)
-    return staging.stage_orders(rows, all_keys, t.business_units)
+    output = output or scratch_path(spark, "stage-orders")
+    month = _month(t, as_of)
+    rows = staging.month_authorizations(t.authorizations, month)
+    all_keys, _ = _append_keys(rows, t.account_keys, month, f"{output}/account_keys_added")
+    return materialize(staging.stage_orders(rows, all_keys, t.business_units), f"{output}/stage_orders")
 
 
-def stage_order_products(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+def stage_order_products(
+    spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write the month's order products and return them."""
     t = Tables(spark, tables_dir)
-    return staging.stage_order_products(staging.month_authorizations(t.authorizations, _month(t, as_of)))
+    products = staging.stage_order_products(staging.month_authorizations(t.authorizations, _month(t, as_of)))
+    return materialize(products, output or scratch_path(spark, "stage-order-products"))
 
 
 def load_audit(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -81,9 +119,8 @@ def fiscal_month_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     staging tables and the audit, and ``account_keys_added/fiscal_month_id=<id>/``
     for keys created by this month.  Each month's folders are replaced as a
     whole (dynamic partition overwrite), so a restarted or repeated run
-    leaves the same tables as one clean run.  Keys added by earlier months
-    count as existing; this month's keys are recomputed deterministically
-    from the same inputs, so a rerun writes the same keys again.
+    leaves the same tables as one clean run.  Keys are only ever appended:
+    every stored key counts as existing, this month's own included.
     """
     output = output or scratch_path(spark, "fiscal-month-load")
     customer_master = _read(spark, tables_dir, "customer_master")
@@ -100,20 +137,9 @@ def fiscal_month_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
          .partitionBy("fiscal_month_id").parquet(path))
         return spark.read.parquet(f"{path}/fiscal_month_id={month.fiscal_month_id}")
 
-    added_path = f"{output}/account_keys_added"
-    existing = account_keys.select("bu_account_key", "erp_id", "bu_account", "created_at")
-    if path_exists(spark, added_path):
-        earlier = spark.read.parquet(added_path).where(F.col("fiscal_month_id") != month.fiscal_month_id)
-        existing = existing.unionByName(
-            earlier.select("bu_account_key", F.lit(None).cast("int").alias("erp_id"), "bu_account",
-                           F.lit(None).cast("timestamp_ntz").alias("created_at"))
-        )
-
-    lines = staging.month_invoice_lines(billing, month)
-    rows = staging.month_authorizations(authorizations, month)
-    all_keys, new_keys = staging.assign_account_keys(rows, existing)
-    new_keys = write(new_keys, "account_keys_added")
-    all_keys = existing.select("bu_account_key", "bu_account").unionByName(new_keys.select("bu_account_key", "bu_account"))
+    lines = materialize(staging.month_invoice_lines(billing, month), scratch_path(spark, "month-lines"))
+    rows = materialize(staging.month_authorizations(authorizations, month), scratch_path(spark, "month-authorizations"))
+    all_keys, new_keys = _append_keys(rows, account_keys, month, f"{output}/account_keys_added")
 
     customers = write(stage_customer_rows(customer_master, as_of), "stage_customers")
     invoices = write(staging.stage_invoices(lines, units, as_of), "stage_invoices")

@@ -112,6 +112,38 @@ def most_common_classification(
     )
 
 
+def average_classification_scores(
+    events: DataFrame, classification: str = "event_type", score: str = "value"
+) -> DataFrame:
+    """Mean of the non-NULL scores of the events in each classification; NULL is a classification of its own."""
+    return events.groupBy(F.col(classification).alias("classification")).agg(F.avg(score).alias("average_score"))
+
+
+def order_year_report(orders: DataFrame) -> DataFrame:
+    """Each order with its year and the total amount of all orders with the same order count and year.
+
+    The order count is the customer's number of orders over all years.  Only
+    sums per customer and year are joined back to the orders, so neither a
+    busy customer nor a common order count gathers rows in one task.
+    """
+    amount = F.round(F.col("o_totalprice").cast("decimal(28,10)"), 2).cast("decimal(18,2)")
+    rows = orders.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("started_year"), amount.alias("total_amount"))
+    per_year = rows.groupBy("o_custkey", "started_year").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    )
+    counts = per_year.groupBy("o_custkey").agg(F.when(F.col("o_custkey").isNotNull(), F.sum("n")).alias("orders"))
+    keyed = per_year.join(counts, per_year.o_custkey.eqNullSafe(counts.o_custkey)).select(
+        per_year.o_custkey, "started_year", "orders", "amount"
+    )
+    groups = keyed.groupBy("orders", "started_year").agg(F.sum("amount").cast("decimal(38,2)").alias("sum_orders"))
+    totals = keyed.join(
+        groups, keyed.orders.eqNullSafe(groups.orders) & keyed.started_year.eqNullSafe(groups.started_year)
+    ).select(F.struct("o_custkey", keyed.started_year).alias("key"), keyed.orders, "sum_orders")
+    return rows.withColumn("key", F.struct("o_custkey", "started_year")).join(totals, "key").select(
+        F.col("o_orderkey").alias("order_id"), "orders", "started_year", "total_amount", "sum_orders"
+    )
+
+
 def _number(c: str):
     return F.col(c).try_cast("double")
 
@@ -144,3 +176,13 @@ def regional_bounded_totals(daily: DataFrame, lo: float = 1_000, hi: float = 20_
 # Reference SQL (DuckDB) for the tests.
 
 EVENTS_BY_MONTH_SQL = "SELECT strftime(ts, '%m') AS month, count(*) AS events FROM events WHERE ts IS NOT NULL GROUP BY 1"
+
+AVERAGE_CLASSIFICATION_SCORES_SQL = "SELECT event_type AS classification, avg(value) AS average_score FROM events GROUP BY 1"
+
+ORDER_YEAR_REPORT_SQL = """
+WITH o AS (
+  SELECT o_orderkey AS order_id, CASE WHEN o_custkey IS NOT NULL THEN count(*) OVER (PARTITION BY o_custkey) END AS orders,
+         CAST(year(o_orderdate) AS INT) AS started_year, CAST(round(CAST(o_totalprice AS DECIMAL(28,10)), 2) AS DECIMAL(18,2)) AS total_amount
+  FROM orders)
+SELECT *, sum(total_amount) OVER (PARTITION BY orders, started_year) AS sum_orders FROM o
+"""

@@ -64,9 +64,9 @@ def sink_by_category(df: DataFrame, path: str, by: str) -> None:
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write and read back, fixing any generated values (ids, samples) for later reuse."""
+    """Replace the table at ``path`` and return what was written."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 DOCUMENT_SCHEMA = "path string, page int, text string, error string"
@@ -80,7 +80,7 @@ def scan_documents(
 ) -> DataFrame:
     """Find files recursively under ``root`` and extract their text, page by page.
 
-    Without ``extract`` each file is decoded as UTF-8 text and is one page.
+    Without ``extract`` each file is one page of UTF-8 text; other files are errors.
     With ``extract`` (bytes to a list of page texts) the extractor runs on
     the executors over Arrow batches; a file that fails gives one row with
     its error and no text, and the run goes on.  Each page ends in a newline.
@@ -90,11 +90,12 @@ def scan_documents(
         .select("path", "content")
     )
     if extract is None:
-        text = F.decode(F.col("content"), "UTF-8")
+        text = F.col("content").cast("string")
+        readable = F.is_valid_utf8(text)
         return files.select(
-            "path", F.lit(1).alias("page"),
-            F.when(F.endswith(text, F.lit("\n")), text).otherwise(F.concat(text, F.lit("\n"))).alias("text"),
-            F.lit(None).cast("string").alias("error"),
+            "path", F.when(readable, 1).alias("page"),
+            F.when(readable, F.when(F.endswith(text, F.lit("\n")), text).otherwise(F.concat(text, F.lit("\n")))).alias("text"),
+            F.when(~readable, F.lit("not valid UTF-8")).alias("error"),
         )
 
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
