@@ -128,19 +128,17 @@ def order_year_report(orders: DataFrame) -> DataFrame:
     """
     amount = F.round(F.col("o_totalprice").cast("decimal(28,10)"), 2).cast("decimal(18,2)")
     rows = orders.select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("started_year"), amount.alias("total_amount"))
-    per_year = rows.groupBy("o_custkey", "started_year").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount")
+    # Inside structs, NULLs match each other.
+    rows = rows.select("*", F.struct("o_custkey").alias("customer"), F.struct("started_year").alias("year"))
+    per_year = rows.groupBy("customer", "year").agg(F.count(F.lit(1)).alias("n"), F.sum("total_amount").alias("amount"))
+    counts = per_year.groupBy("customer").agg(F.sum("n").alias("n")).select(
+        "customer", F.struct(F.when(F.col("customer.o_custkey").isNotNull(), F.col("n")).alias("orders")).alias("counted")
     )
-    counts = per_year.groupBy("o_custkey").agg(F.when(F.col("o_custkey").isNotNull(), F.sum("n")).alias("orders"))
-    keyed = per_year.join(counts, per_year.o_custkey.eqNullSafe(counts.o_custkey)).select(
-        per_year.o_custkey, "started_year", "orders", "amount"
-    )
-    groups = keyed.groupBy("orders", "started_year").agg(F.sum("amount").cast("decimal(38,2)").alias("sum_orders"))
-    totals = keyed.join(
-        groups, keyed.orders.eqNullSafe(groups.orders) & keyed.started_year.eqNullSafe(groups.started_year)
-    ).select(F.struct("o_custkey", keyed.started_year).alias("key"), keyed.orders, "sum_orders")
-    return rows.withColumn("key", F.struct("o_custkey", "started_year")).join(totals, "key").select(
-        F.col("o_orderkey").alias("order_id"), "orders", "started_year", "total_amount", "sum_orders"
+    keyed = per_year.join(counts, "customer")
+    groups = keyed.groupBy("counted", "year").agg(F.sum("amount").cast("decimal(38,2)").alias("sum_orders"))
+    totals = keyed.select("customer", "year", "counted").join(groups, ["counted", "year"])
+    return rows.join(totals, ["customer", "year"]).select(
+        F.col("o_orderkey").alias("order_id"), "counted.orders", "started_year", "total_amount", "sum_orders"
     )
 
 

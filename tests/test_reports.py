@@ -39,3 +39,35 @@ def test_response_rate_rounds_half_up(spark):
     df = spark.createDataFrame(rows, "title string, no_answer boolean, answer double")
     got = [(r.title, r.answered, r.unanswered, str(r.rate)) for r in reports.lowest_response_rates(df).collect()]
     assert got == [("a long title", 29, 171, "0.15")]
+
+
+def test_most_common_classification_by_hand(spark):
+    classes = spark.createDataFrame([(1, "b"), (2, "a"), (3, "b"), (4, "a"), (None, "a")], "event_id int, classification string")
+    events = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x"), (4, "y")], "event_id int, type string")
+    got = reports.most_common_classification(classes, events, ["x"])
+    assert sorted(map(tuple, got.collect())) == [("overall", "a", 2), ("types", "b", 2)]
+
+
+def test_daily_series_by_hand(spark):
+    # Made up: totals as text, with one unreadable, one NaN, one too small and one too early.
+    rows = [("1", "6.0", "1500.5", "2020-01-01"), ("2", "NaN", "5000", "2020-01-02"), ("3", "x", "1000", "2021-01-01"),
+            ("4", "5", "20001", "2021-01-01"), ("5", "9", None, "2019-12-31")]
+    daily = spark.createDataFrame(rows, "index string, total_deaths string, new_deaths string, date string").selectExpr(
+        "*", "'A' AS iso_code", "'L' AS location", "'C' AS continent", "'30' AS median_age", "'4' AS aged_70_older"
+    )
+    assert [(r["index"], r.total_deaths) for r in reports.mortality_extract(daily).collect()] == [(1, 6.0)]
+    assert list(map(tuple, reports.regional_bounded_totals(daily).collect())) == [("C", "L", 7500)]
+
+
+def test_order_year_report_by_hand(spark):
+    rows = [(1, 10, "2023-01-01", 1.005), (2, 10, "2024-01-01", 2.0), (3, 11, "2023-05-01", 3.0), (4, 11, "2023-06-01", None),
+            (5, None, "2023-01-01", 7.0), (6, 12, None, 9.0)]
+    orders = spark.createDataFrame(rows, "o_orderkey int, o_custkey int, o_orderdate string, o_totalprice double")
+    got = {r.order_id: (r.orders, r.started_year, r.sum_orders and float(r.sum_orders)) for r in reports.order_year_report(orders).collect()}
+    assert got == {1: (2, 2023, 4.01), 2: (2, 2024, 2.0), 3: (2, 2023, 4.01), 4: (2, 2023, 4.01), 5: (None, 2023, 7.0), 6: (1, None, 9.0)}
+
+
+def test_average_scores_by_hand(spark):
+    events = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None), ("b", None), (None, 4.0)], "event_type string, value double")
+    got = {r.classification: r.average_score for r in reports.average_classification_scores(events).collect()}
+    assert got == {"a": 1.5, "b": None, None: 4.0}
