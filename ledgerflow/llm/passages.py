@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.skew import join_unique
-from ledgerflow.llm.text_blocks import NOT_SPACES, SPACES, TextBlock, byte_set, row_of, text_blocks
+from ledgerflow.llm.text_blocks import NOT_SPACES, SPACES, TextBlock, byte_set, text_blocks
 from ledgerflow.sources.tables import read_table
 
 MIN_WORDS = 30
