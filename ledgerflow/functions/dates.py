@@ -26,15 +26,6 @@ def month_start(index: ColumnLike) -> Column:
     return F.make_date(F.floor(i / 12).cast("int"), (i % 12 + 1).cast("int"), F.lit(1))
 
 
-def month_start_of(index: int) -> dt.date:
-    return dt.date(index // 12, index % 12 + 1, 1)
-
-
-def month_offset(c: ColumnLike, n: int) -> Column:
-    """Start of the month of ``c``, shifted by ``n`` months."""
-    return F.add_months(F.trunc(_col(c), "month"), n)
-
-
 def two_digit_month(c: ColumnLike) -> Column:
     """``'01'`` to ``'12'``: the month of a date or timestamp as text."""
     return F.lpad(F.month(_col(c)).cast("string"), 2, "0")
@@ -46,12 +37,6 @@ def parse_yyyymmdd(c: ColumnLike) -> Column:
     return F.when(c.rlike(r"^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
 
 
-def elapsed_days(end: ColumnLike, start: ColumnLike) -> Column:
-    """Whole days from ``start`` to ``end``, rounded down (a one-hour negative gap gives -1)."""
-    micros = F.timestamp_diff("MICROSECOND", _col(start), _col(end))
-    return F.floor(micros / F.lit(86_400_000_000)).cast("bigint")
-
-
 def date_id(c: ColumnLike) -> Column:
     """``yyyyMMdd`` integer id of a date."""
     return F.date_format(_col(c), "yyyyMMdd").cast("int")

@@ -51,8 +51,3 @@ def half_up_ratio(numerator: ColumnLike, denominator: ColumnLike, digits: int =
     scale = 10**digits
     scaled = F.floor((F.lit(2 * scale) * a + b) / (F.lit(2) * b))
     return F.when(b != 0, (scaled / F.lit(scale)).cast(f"decimal({digits + 1},{digits})"))
-
-
-def scale_round(c: ColumnLike, factor: float | int = 1, digits: int | None = 2) -> Column:
-    out = _col(c) * F.lit(factor)
-    return F.round(out, digits) if digits is not None else out

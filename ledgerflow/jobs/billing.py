@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.plans import billing
 from ledgerflow.session import scratch_path
@@ -44,9 +45,13 @@ def mean_days_draft_to_invoice(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def quarantine_billing_lines(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Failing lines with their reason; the job writes ``quarantine`` and ``clean`` tables under ``output``."""
+    """Failing lines with their reason.
+
+    The lines are de-duplicated once and written to ``outcome=quarantine``
+    and ``outcome=clean`` under ``output``.
+    """
     output = output or scratch_path(spark, "billing-quarantine")
-    failing, passing = billing.quarantine_billing_lines(Tables(spark, tables_dir).billing_lines)
-    sink_parquet(failing, f"{output}/quarantine")
-    sink_parquet(passing, f"{output}/clean")
-    return spark.read.parquet(f"{output}/quarantine")
+    checked = billing.quarantine_billing_lines(Tables(spark, tables_dir).billing_lines)
+    outcome = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    sink_parquet(checked.withColumn("outcome", outcome), output, partition_by=["outcome"])
+    return spark.read.parquet(output).where(F.col("outcome") == "quarantine").select("line_id", "reason")

@@ -12,28 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left")
-
-
-def join_semi(df: DataFrame, members: DataFrame, on) -> DataFrame:
-    """Rows whose key appears in ``members`` (EXISTS); never multiplies rows."""
-    return df.join(members, on, "left_semi")
-
-
-def join_anti(df: DataFrame, known: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Rows whose key is absent from ``known`` (NOT EXISTS); NULL keys on the known side are dropped first."""
-    keys = [on] if isinstance(on, str) else list(on)
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return df.join(known.select(*keys).where(present), keys, "left_anti")
-
-
 def lookup_with_default(
     df: DataFrame, dim: DataFrame, left_on: Column | str, right_on: str, value: str, default=None, pick: str = "min"
 ) -> DataFrame:
@@ -53,7 +31,7 @@ def lookup_with_default(
 def standardize_by_alias(df: DataFrame, column: str, aliases: DataFrame, alias_key: str = "alias", label: str = "label") -> DataFrame:
     """Upper-cased value looked up in an alias table: a hit takes the label (even a NULL one), a miss keeps the value."""
     one = aliases.groupBy(F.col(alias_key).alias("__ak")).agg(F.min(label).alias("__al"))
-    out = df.join(F.broadcast(one), F.upper(F.col(column)) == F.col("__ak"), "left")
+    out = df.join(one, F.upper(F.col(column)) == F.col("__ak"), "left")
     return out.withColumn(column, F.when(F.col("__ak").isNotNull(), F.col("__al")).otherwise(F.col(column))).drop("__ak", "__al")
 
 
@@ -67,18 +45,6 @@ def assemble_attributes(base: DataFrame, tables: Sequence[DataFrame], key: str)
     return out
 
 
-def attach_aggregates(base: DataFrame, facts: DataFrame, key: str | Sequence[str], aggregates: Mapping[str, Column]) -> DataFrame:
-    """Aggregate facts per key first, then left-join: keys without facts get NULL."""
-    keys = [key] if isinstance(key, str) else list(key)
-    agg = facts.groupBy(*keys).agg(*[c.alias(n) for n, c in aggregates.items()])
-    return base.join(agg, keys, "left")
-
-
-def cross_grid(df: DataFrame, name: str, values: Sequence) -> DataFrame:
-    """Pair every row with each of a short literal list (divisions, months) without a join."""
-    return df.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
-
-
 def flag_at_or_above_mean(df: DataFrame, metrics: Mapping[str, Column | None]) -> DataFrame:
     """For each metric, ``<metric>_high`` is true when the value is non-NULL and at least the table-wide mean.
 

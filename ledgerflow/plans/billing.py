@@ -92,12 +92,9 @@ def quarantine_reason():
     )
 
 
-def quarantine_billing_lines(billing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split distinct lines into ``(failing, passing)``; failing rows carry ``line_id`` and ``reason``."""
-    lines = dedup_identical(billing).withColumn("reason", quarantine_reason())
-    failing = lines.where(F.col("reason").isNotNull()).select("line_id", "reason")
-    passing = lines.where(F.col("reason").isNull()).drop("reason")
-    return failing, passing
+def quarantine_billing_lines(billing: DataFrame) -> DataFrame:
+    """Distinct lines with the ``reason`` that keeps each from being staged (NULL when it passes)."""
+    return dedup_identical(billing).withColumn("reason", quarantine_reason())
 
 
 # Reference SQL (DuckDB) for the tests.

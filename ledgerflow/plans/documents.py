@@ -10,7 +10,7 @@ pass over its own text, whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import tokenize
@@ -63,23 +63,22 @@ def keyword_counts(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None
     return hits.select("doc_id", F.inline_outer("hits")).where(F.col("occurrences") > 0)
 
 
-def category_scores_from_counts(counts: DataFrame) -> DataFrame:
-    """Score per document and category: the largest single keyword count (not the sum)."""
-    return counts.groupBy("doc_id", "category").agg(F.max("occurrences").alias("score"))
-
-
-def category_scores(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """Category scores computed within each document row (no shuffle)."""
-    keywords = keywords or KEYWORDS
-    hits = keyword_hits(docs, keywords)
-    scores = F.array(*[
+def _category_scores(keywords: dict[str, tuple[str, ...]]) -> Column:
+    """Every category with its score, from the ``hits`` column."""
+    return F.array(*[
         F.struct(
             F.lit(cat).alias("category"),
             F.array_max(F.transform(F.filter("hits", _in_category(cat)), lambda h: h["occurrences"])).alias("score"),
         )
         for cat in keywords
     ])
-    return hits.select("doc_id", F.inline_outer(scores)).where(F.col("score") > 0)
+
+
+def category_scores(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Category scores computed within each document row (no shuffle)."""
+    keywords = keywords or KEYWORDS
+    hits = keyword_hits(docs, keywords)
+    return hits.select("doc_id", F.inline_outer(_category_scores(keywords))).where(F.col("score") > 0)
 
 
 def near_empty_documents(docs: DataFrame, min_bytes: int = NEAR_EMPTY_BYTES) -> DataFrame:
@@ -89,10 +88,20 @@ def near_empty_documents(docs: DataFrame, min_bytes: int = NEAR_EMPTY_BYTES) ->
 
 
 def route_documents(docs: DataFrame, keywords: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
-    """(doc_id, category) for every matched category, plus ``empty`` for near-empty documents."""
-    matched = category_scores(docs, keywords).select("doc_id", "category")
-    empty = near_empty_documents(docs).select("doc_id", F.lit(EMPTY_CATEGORY).alias("category"))
-    return matched.unionByName(empty).distinct()
+    """(doc_id, category) for every matched category, plus ``empty`` for near-empty documents.
+
+    Near-empty counts as one more category of the same row, so the texts are
+    read once and nothing is shuffled.
+    """
+    keywords = keywords or KEYWORDS
+    matched, entries = _keyword_hits(keywords)
+    near_empty = F.octet_length(F.coalesce(F.col("text"), F.lit(""))) < NEAR_EMPTY_BYTES
+    hits = docs.select("doc_id", near_empty.alias("near_empty"), matched.alias("__matched")).select(
+        "doc_id", "near_empty", entries.alias("hits")
+    )
+    empty = F.array(F.struct(F.lit(EMPTY_CATEGORY).alias("category"), F.col("near_empty").cast("int").alias("score")))
+    every = F.concat(_category_scores(keywords), empty)
+    return hits.select("doc_id", F.inline_outer(every)).where(F.col("score") > 0).select("doc_id", "category")
 
 
 # Reference SQL (DuckDB) for the tests.  Tokens are split with a regular

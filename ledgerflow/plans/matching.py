@@ -106,7 +106,7 @@ def fetch_match_candidates(
                 out.append((party, query, stamp, status, body, error))
             yield pd.DataFrame(out, columns=["party_number", "query", "requested_at", "http_status", "response_json", "error"])
 
-    return distinct.mapInPandas(call, REPLY_SCHEMA)
+    return distinct.mapInPandas(call, REPLY_SCHEMA).select(F.xxhash64("query").alias("request_id"), "*")
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:

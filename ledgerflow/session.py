@@ -9,7 +9,6 @@ sessions where it is unset.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,10 +71,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base}/ledgerflow-output/{name}-{uuid.uuid4().hex}"
 
 
-def path_in(folder: str, name: str) -> str:
-    return os.path.join(folder, name) if "://" not in folder else f"{folder.rstrip('/')}/{name}"
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, checked through the session's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -18,16 +18,6 @@ def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     )
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """CSV with declared column types (or inferred ones, which costs an extra pass)."""
-    reader = spark.read.option("header", True).option("escape", '"')
-    return reader.schema(schema).csv(path) if schema is not None else reader.option("inferSchema", True).csv(path)
-
-
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def scan_json_document(spark: SparkSession, path: str, schema: T.StructType | None = None, one_per_file: bool = True) -> DataFrame:
     """JSON documents as rows: each file is one (possibly large) document, or with
     ``one_per_file=False`` each line of a file is one document."""
