@@ -31,3 +31,15 @@ def grade_match_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return matching.match_companies(Tables(spark, tables_dir).match_responses)
+
+
+def company_match_report(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """The whole match run over the stored replies, in two folders of ``output``.
+
+    ``requests`` holds every party's request with its reply or error, written
+    before anything is graded; ``graded`` is the report and is returned.
+    """
+    t = Tables(spark, tables_dir)
+    output = output or scratch_path(spark, "company-match")
+    requested = materialize(matching.requests_with_replies(t.customer_master, t.match_responses), f"{output}/requests")
+    return materialize(matching.company_match_report(requested), f"{output}/graded")

@@ -48,14 +48,9 @@ def _empty_as_null(c: Column) -> Column:
     return F.nullif(c, F.lit(""))
 
 
-def match_requests(customer_master: DataFrame, quotas: dict[str, int] | None = None) -> DataFrame:
-    """Request rows with an encoded query string for a per-country quota of current parties.
-
-    Within a country the parties with the smallest numbers are taken, then
-    rows equal in all six request fields collapse into one (smallest party).
-    """
-    quotas = quotas or COUNTRY_QUOTAS
-    cur = current_customers(customer_master).select(
+def request_fields(customer_master: DataFrame) -> DataFrame:
+    """The fields a request asks about, one row per current party; empty text is missing."""
+    return current_customers(customer_master).select(
         "party_number",
         F.coalesce(_empty_as_null(F.col("translated_name")), _empty_as_null(F.col("party_name"))).alias("name"),
         _empty_as_null(F.col("country")).alias("country"),
@@ -64,12 +59,24 @@ def match_requests(customer_master: DataFrame, quotas: dict[str, int] | None = N
         _empty_as_null(F.col("postal_code")).alias("postal_code"),
         _empty_as_null(F.col("state")).alias("region"),
     )
-    picked = quota_per_group(cur, "country", quotas, [F.col("party_number").asc()])
-    one = picked.groupBy(*[F.col(f).alias(f) for f in REQUEST_FIELDS]).agg(F.min("party_number").alias("party_number"))
-    query = F.concat_ws(
+
+
+def query_string() -> Column:
+    """The encoded query string of a row with the request fields."""
+    return F.concat_ws(
         "&", *[F.concat(F.lit(f"{p}="), F.coalesce(url_form_encode(F.col(f)), F.lit(""))) for p, f in QUERY_PARAMETERS]
     )
-    return one.select("party_number", *REQUEST_FIELDS, query.alias("query"))
+
+
+def match_requests(customer_master: DataFrame, quotas: dict[str, int] | None = None) -> DataFrame:
+    """Request rows with an encoded query string for a per-country quota of current parties.
+
+    Within a country the parties with the smallest numbers are taken, then
+    rows equal in all six request fields collapse into one (smallest party).
+    """
+    picked = quota_per_group(request_fields(customer_master), "country", quotas or COUNTRY_QUOTAS, [F.col("party_number").asc()])
+    one = picked.groupBy(*[F.col(f).alias(f) for f in REQUEST_FIELDS]).agg(F.min("party_number").alias("party_number"))
+    return one.select("party_number", *REQUEST_FIELDS, query_string().alias("query"))
 
 
 REPLY_SCHEMA = "party_number string, query string, requested_at timestamp_ntz, http_status int, response_json string, error string"
@@ -114,14 +121,15 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     return replies.withColumn("response", F.from_json("response_json", MATCH_RESPONSE)).drop("response_json")
 
 
-def flatten_match_candidates(responses: DataFrame) -> DataFrame:
-    """One row per candidate of each successful reply, with organization and quality fields."""
-    ok = responses.where((F.col("http_status") == 200) & F.col("response").isNotNull())
-    cand = ok.select("request_id", "party_number", F.explode("response.matchCandidates").alias("c"))
-    org, q = "c.organization", "c.matchQualityInformation"
-    return cand.select(
-        "request_id", "party_number",
-        F.col("c.displaySequence").alias("display_sequence"),
+def _succeeded() -> Column:
+    return (F.col("http_status") == 200) & F.col("response").isNotNull()
+
+
+def candidate_fields(candidate: str = "c") -> list[Column]:
+    """Organization and quality fields of one candidate struct."""
+    org, q = f"{candidate}.organization", f"{candidate}.matchQualityInformation"
+    return [
+        F.col(f"{candidate}.displaySequence").alias("display_sequence"),
         F.col(f"{org}.duns").alias("duns"),
         F.col(f"{org}.primaryName").alias("primary_name"),
         F.col(f"{org}.tradeStyleNames").alias("trade_style_names"),
@@ -132,7 +140,13 @@ def flatten_match_candidates(responses: DataFrame) -> DataFrame:
         F.col(f"{q}.matchGrade").alias("match_grade"),
         F.col(f"{q}.confidenceCode").alias("confidence_code"),
         F.col(f"{q}.nameMatchScore").alias("name_match_score"),
-    )
+    ]
+
+
+def flatten_match_candidates(responses: DataFrame) -> DataFrame:
+    """One row per candidate of each successful reply, with organization and quality fields."""
+    cand = responses.where(_succeeded()).select("request_id", "party_number", F.explode("response.matchCandidates").alias("c"))
+    return cand.select("request_id", "party_number", *candidate_fields())
 
 
 def grade_pattern_regex(patterns: tuple[str, ...]) -> str:
@@ -170,7 +184,7 @@ def grade_match_candidates(candidates: DataFrame) -> DataFrame:
 
 def latest_successful_replies(responses: DataFrame) -> DataFrame:
     """Each party's latest reply with status 200 and a body (latest ``requested_at``, ties by largest id)."""
-    ok = responses.where((F.col("http_status") == 200) & F.col("response").isNotNull())
+    ok = responses.where(_succeeded())
     latest = ok.groupBy("party_number").agg(F.max(F.struct("requested_at", "request_id")).alias("k")).select(
         F.col("k.request_id").alias("request_id")
     )
@@ -182,6 +196,44 @@ def match_companies(responses: DataFrame) -> DataFrame:
     return grade_match_candidates(flatten_match_candidates(latest_successful_replies(responses)))
 
 
+# Outcomes of one party's request.
+NO_REPLY, FAILED, NO_CANDIDATES, CANDIDATES = "no reply", "failed", "no candidates", "candidates"
+
+
+def requests_with_replies(customer_master: DataFrame, responses: DataFrame) -> DataFrame:
+    """A request for every current party, with the reply to show and its outcome.
+
+    The reply shown is the party's latest successful one, else its latest
+    (ties by largest id).  Only ids and times are compared, so the reply
+    bodies are shuffled once, for the join.
+    """
+    order = F.struct(F.coalesce(_succeeded(), F.lit(False)).alias("ok"), "requested_at", "request_id")
+    shown = responses.groupBy("party_number").agg(F.max(order).alias("k")).select(F.col("k.request_id").alias("request_id"))
+    replies = responses.join(shown, "request_id", "left_semi").select(
+        "party_number", "request_id", "http_status", "error", "response"
+    )
+    requests = request_fields(customer_master).select("party_number", "name", "country", query_string().alias("query"))
+    outcome = (
+        F.when(F.col("request_id").isNull(), NO_REPLY)
+        .when(~F.coalesce(_succeeded(), F.lit(False)), FAILED)
+        .when(F.coalesce(F.size("response.matchCandidates"), F.lit(0)) <= 0, NO_CANDIDATES)
+        .otherwise(CANDIDATES)
+    )
+    return requests.join(replies, "party_number", "left").withColumn("outcome", outcome)
+
+
+def company_match_report(requested: DataFrame) -> DataFrame:
+    """Every request of :func:`requests_with_replies`, with one row per graded candidate.
+
+    Requests without candidates keep one row, whose candidate fields are NULL.
+    """
+    found = F.col("outcome") == CANDIDATES
+    request = ["party_number", "name", "country", "query", "outcome", "request_id", "http_status", "error"]
+    rows = requested.select(*request, F.explode_outer(F.when(found, F.col("response.matchCandidates"))).alias("c"))
+    graded = grade_match_candidates(rows.select(*request, *candidate_fields()))
+    return graded.withColumns({name: F.when(found, F.col(name)) for name in ("priority", "comment")})
+
+
 # Reference SQL (DuckDB) for the tests.
 
 FLATTEN_MATCH_CANDIDATES_SQL = """
@@ -236,3 +288,17 @@ SELECT min(party_number) AS party_number, name, country, locality, street, posta
 FROM q WHERE rn <= CASE country WHEN 'US' THEN 6 WHEN 'FR' THEN 2 ELSE 5 END
 GROUP BY ALL
 """
+
+COMPANY_MATCH_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_CUSTOMERS_SQL}),
+shown AS (SELECT * EXCLUDE (rn) FROM (
+            SELECT *, row_number() OVER (PARTITION BY party_number ORDER BY (http_status = 200 AND response IS NOT NULL) DESC,
+                                         requested_at DESC, request_id DESC) AS rn FROM match_responses) WHERE rn = 1),
+graded AS ({MATCH_COMPANIES_SQL})
+SELECT cur.party_number, coalesce(nullif(translated_name, ''), nullif(party_name, '')) AS name, nullif(cur.country, '') AS country,
+       CASE WHEN s.request_id IS NULL THEN 'no reply'
+            WHEN s.http_status <> 200 OR s.response IS NULL THEN 'failed'
+            WHEN coalesce(len(s.response.matchCandidates), 0) = 0 THEN 'no candidates' ELSE 'candidates' END AS outcome,
+       s.request_id, s.http_status, s.error, g.* EXCLUDE (request_id, party_number)
+FROM cur LEFT JOIN shown s ON s.party_number = cur.party_number LEFT JOIN graded g ON g.request_id = s.request_id
+"""

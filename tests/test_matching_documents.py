@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +45,16 @@ def test_match_requests_fields_and_query(spark, sf_dir):
         assert r.query == want
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_company_match_report_covers_every_party(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    report = match_jobs.company_match_report(spark, tables)
+    assert_same_rows(report.drop("query"), tables, matching.COMPANY_MATCH_REPORT_SQL)
+    queries = {r.party_number: r.query for r in report.select("party_number", "query").collect()}
+    for r in match_jobs.match_requests(spark, tables).collect():
+        assert queries[r.party_number] == r.query
+
+
 def test_grades_of_hand_worked_candidates(spark):
     rows = [("Active", 5, "AZZAAZZZ"), ("Active", 5, "ZZZZZZZZ"), ("Active", 7, "BAZAZZZ"), ("Out of business", 9, None),
             ("active", 10, "AAAAAAAA"), ("Active", None, "AAAAAAAA")]
