@@ -93,6 +93,24 @@ def annual_plan(opportunities: DataFrame, accounts: DataFrame, year: int = 2024,
     )
 
 
+def plan_attainment(plan: DataFrame, revenue: DataFrame, months: int) -> DataFrame:
+    """Planned against billed amounts per parent, division and month, for the first ``months`` months of the plan's year.
+
+    ``plan`` has the rows of :func:`annual_plan`, where each account repeats
+    its parent's amount, so an amount counts once.  ``revenue`` has
+    ``parent_number``, ``division``, ``month`` and ``actual``.  In the
+    difference a missing side counts as zero; with both missing it is NULL.
+    Revenue without a plan is left out.
+    """
+    keys = ["parent_number", "division", "month"]
+    planned = plan.where(F.col("month") <= months).groupBy(*keys).agg(F.max("amount").cast("decimal(38,4)").alias("planned"))
+    both = planned.join(revenue.select(*keys, F.col("actual").cast("decimal(38,2)").alias("actual")), keys, "left")
+    zero = F.lit(0).cast("decimal(38,4)")
+    difference = F.coalesce(F.col("actual").cast("decimal(38,4)"), zero) - F.coalesce("planned", zero)
+    known = F.col("actual").isNotNull() | F.col("planned").isNotNull()
+    return both.select(*keys, "planned", "actual", F.when(known, difference).cast("decimal(38,4)").alias("difference"))
+
+
 def most_common_classification(
     classifications: DataFrame, events: DataFrame, types: Sequence[str], key: str = "event_id",
     classification: str = "classification", type_column: str = "type",

@@ -71,3 +71,18 @@ def test_average_scores_by_hand(spark):
     events = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None), ("b", None), (None, 4.0)], "event_type string, value double")
     got = {r.classification: r.average_score for r in reports.average_classification_scores(events).collect()}
     assert got == {"a": 1.5, "b": None, None: 4.0}
+
+
+def test_plan_attainment_by_hand(spark):
+    # Two accounts repeat parent P's plan; April is billed but not planned, July is not due yet.
+    plan = spark.createDataFrame(
+        [("P", "BID", 1, 10.0), ("P", "BID", 1, 10.0), ("P", "BID", 2, None), ("P", "BID", 3, None), ("P", "BID", 7, 5.0)],
+        "parent_number string, division string, month int, amount double",
+    )
+    revenue = spark.createDataFrame(
+        [("P", "BID", 1, 4.0), ("P", "BID", 2, 3.0), ("P", "BID", 4, 9.0), ("Q", "BID", 1, 1.0)],
+        "parent_number string, division string, month int, actual double",
+    )
+    number = lambda v: None if v is None else float(v)
+    got = {r.month: (number(r.planned), number(r.actual), number(r.difference)) for r in reports.plan_attainment(plan, revenue, 6).collect()}
+    assert got == {1: (10, 4, -6), 2: (None, 3, 3), 3: (None, None, None)}
