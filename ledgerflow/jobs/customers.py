@@ -7,8 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import customers
-from ledgerflow.session import list_folder, path_exists, scratch_path
-from ledgerflow.sources.files import materialize, scan_csv, sink_csv
+from ledgerflow.session import scratch_path
+from ledgerflow.sources.files import materialize, scan_csv, sink_csv, table_versions
 from ledgerflow.sources.tables import Tables
 
 AS_OF = dt.date(2024, 7, 15)
@@ -17,17 +17,13 @@ AS_OF = dt.date(2024, 7, 15)
 def upsert_customer_master(spark: SparkSession, tables_dir: str, master: str | None = None) -> DataFrame:
     """Merge the delivered versions into the master table at ``master`` (created when absent) and return it.
 
-    Each run writes a new version folder beside the older ones.  A version
-    counts only once Spark has marked it complete, so a run that stops half
-    way changes nothing.
+    Each run writes a new version folder beside the older ones.
     """
     deliveries = Tables(spark, tables_dir).customer_master
     master = master or scratch_path(spark, "customer-master")
-    versions = sorted(int(name.removeprefix("version-")) for name in list_folder(spark, master) if name.startswith("version-"))
-    complete = [n for n in versions if path_exists(spark, f"{master}/version-{n}/_SUCCESS")]
-    current = spark.read.schema(deliveries.schema).parquet(f"{master}/version-{complete[-1]}") if complete else None
-    merged = customers.upsert_customer_master(current, deliveries)
-    return materialize(merged, f"{master}/version-{versions[-1] + 1 if versions else 1}")
+    newest, following = table_versions(spark, master)
+    current = spark.read.schema(deliveries.schema).parquet(newest) if newest else None
+    return materialize(customers.upsert_customer_master(current, deliveries), following)
 
 
 def stage_customers(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:

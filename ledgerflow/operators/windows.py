@@ -64,7 +64,7 @@ def rolling_month_sum(
     lo = F.greatest(m, F.lit(first_period))
     hi = F.least(m + F.lit(months - 1), F.lit(last_period))
     expanded = (
-        df.where((m + F.lit(months - 1) >= F.lit(first_period)) & (m <= F.lit(last_period)))
+        df.where(lo <= hi)
         .select(*keys, F.col(value), F.explode(F.sequence(lo, hi)).alias("__p"))
     )
     return expanded.groupBy(*keys, "__p").agg(F.sum(value).alias(value)).select(

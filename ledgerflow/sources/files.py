@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.session import list_folder, path_exists
+
 
 def scan_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """UTF-8 CSV with a header; every column is text.  Doubled quotes and embedded newlines are handled."""
@@ -59,6 +61,18 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def table_versions(spark: SparkSession, folder: str) -> tuple[str | None, str]:
+    """The newest complete version of the table kept in ``folder`` (None without one), and the path of the next.
+
+    A version counts only once Spark has marked it complete, so a run that
+    stops half way changes nothing.
+    """
+    versions = sorted(int(name.removeprefix("version-")) for name in list_folder(spark, folder) if name.startswith("version-"))
+    complete = [n for n in versions if path_exists(spark, f"{folder}/version-{n}/_SUCCESS")]
+    newest = f"{folder}/version-{complete[-1]}" if complete else None
+    return newest, f"{folder}/version-{versions[-1] + 1 if versions else 1}"
+
+
 DOCUMENT_SCHEMA = "path string, page int, text string, error string"
 
 

@@ -69,6 +69,17 @@ def test_second_run_leaves_one_copy(spark, small_dir, tmp_path, job):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
+def test_updating_scores_again_changes_nothing(spark, small_dir, tmp_path):
+    table = str(tmp_path / "scores")
+    scoring.breadth_depth_scores(spark, small_dir, dt.date(2023, 7, 15), output=f"{table}/version-1")
+    first = scoring.update_score_universe(spark, small_dir, table)
+    again = scoring.update_score_universe(spark, small_dir, table)
+    assert _rows(again.drop("new_account")) == _rows(first.drop("new_account"))
+    assert first.agg(F.max("period")).first()[0] == dt.date(2024, 6, 1)
+    # The same rows arrive in both runs, so the update leaves what one full run would compute.
+    assert _rows(first.drop("new_account")) == _rows(scoring.breadth_depth_scores(spark, small_dir))
+
+
 def test_master_survives_an_interrupted_run(spark, small_dir, tmp_path):
     master = str(tmp_path / "master")
     old = {r.party_number for r in customers.upsert_customer_master(spark, small_dir, master).collect()}
