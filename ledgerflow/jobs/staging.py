@@ -43,25 +43,30 @@ def stage_invoice_products(
 KEY_SCHEMA = "bu_account_key string, bu_account string, is_new boolean, fiscal_month_id int"
 
 
-def _append_keys(rows: DataFrame, account_keys: DataFrame, month: staging.LoadMonth, path: str) -> tuple[DataFrame, DataFrame]:
-    """Key the month's unseen names and append their keys to the table at ``path``.
+def _append_keys(rows: DataFrame, account_keys: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Key the unseen names of ``rows``, which have ``fiscal_month_id``, and append their keys to the table at ``path``.
 
     Every key stored there or in ``account_keys`` counts as existing, so a
     key never changes once issued and a rerun appends nothing.  Returns all
-    keys, and those that this month added in any of its runs.
+    keys, and the stored ones with the month that added them.
     """
     spark = rows.sparkSession
     known = account_keys.select("bu_account_key", "bu_account")
     if path_exists(spark, path):
         stored = spark.read.schema(KEY_SCHEMA).parquet(path)
         known = known.unionByName(stored.select("bu_account_key", "bu_account"))
-    _, new_keys = staging.assign_account_keys(rows, known)
-    (new_keys.withColumn("fiscal_month_id", F.lit(month.fiscal_month_id))
-     .write.mode("append").partitionBy("fiscal_month_id").parquet(path))
+    _, new_keys = staging.assign_account_keys(rows, known, batch="fiscal_month_id")
+    new_keys.write.mode("append").partitionBy("fiscal_month_id").parquet(path)
     stored = spark.read.schema(KEY_SCHEMA).parquet(path)
-    added = stored.where(F.col("fiscal_month_id") == month.fiscal_month_id)
     old = account_keys.select("bu_account_key", "bu_account", F.lit(False).alias("is_new"))
-    return old.unionByName(stored.drop("fiscal_month_id")), added.drop("fiscal_month_id")
+    return old.unionByName(stored.drop("fiscal_month_id")), stored
+
+
+def _keyed_month(rows: DataFrame, account_keys: DataFrame, month: staging.LoadMonth, path: str) -> tuple[DataFrame, DataFrame]:
+    """All keys after adding those of one month, and the keys that this month added in any of its runs."""
+    part = F.lit(month.fiscal_month_id)
+    all_keys, stored = _append_keys(rows.withColumn("fiscal_month_id", part), account_keys, path)
+    return all_keys, stored.where(F.col("fiscal_month_id") == part).drop("fiscal_month_id")
 
 
 def assign_account_keys(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
@@ -69,7 +74,7 @@ def assign_account_keys(spark: SparkSession, tables_dir: str, as_of: dt.date = A
     t = Tables(spark, tables_dir)
     month = _month(t, as_of)
     rows = staging.month_authorizations(t.authorizations, month)
-    return _append_keys(rows, t.account_keys, month, output or scratch_path(spark, "account-keys-added"))[0]
+    return _keyed_month(rows, t.account_keys, month, output or scratch_path(spark, "account-keys-added"))[0]
 
 
 def stage_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ def stage_orders(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, o
     output = output or scratch_path(spark, "stage-orders")
     month = _month(t, as_of)
     rows = staging.month_authorizations(t.authorizations, month)
-    all_keys, _ = _append_keys(rows, t.account_keys, month, f"{output}/account_keys_added")
+    all_keys, _ = _keyed_month(rows, t.account_keys, month, f"{output}/account_keys_added")
     return materialize(staging.stage_orders(rows, all_keys, t.business_units), f"{output}/stage_orders")
 
 
@@ -139,7 +144,7 @@ def fiscal_month_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
 
     lines = materialize(staging.month_invoice_lines(billing, month), scratch_path(spark, "month-lines"))
     rows = materialize(staging.month_authorizations(authorizations, month), scratch_path(spark, "month-authorizations"))
-    all_keys, new_keys = _append_keys(rows, account_keys, month, f"{output}/account_keys_added")
+    all_keys, new_keys = _keyed_month(rows, account_keys, month, f"{output}/account_keys_added")
 
     customers = write(stage_customer_rows(customer_master, as_of), "stage_customers")
     invoices = write(staging.stage_invoices(lines, units, as_of), "stage_invoices")
@@ -148,3 +153,43 @@ def fiscal_month_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     order_products = write(staging.stage_order_products(rows), "stage_order_products")
     audit = staging.load_audit(customers, invoices, invoice_products, new_keys, orders, order_products)
     return write(audit, "load_audit")
+
+
+def load_all_fiscal_months(
+    spark: SparkSession, tables_dir: str, first: int = 202101, last: int = 202406, as_of: dt.date = AS_OF, output: str | None = None
+) -> DataFrame:
+    """First load of every fiscal month from ``first`` to ``last``: writes all staging tables, returns an audit row per month.
+
+    The months are staged together, each table in one pass with the month as
+    part of its key.  Clients get their keys in the first month they appear
+    in.  The layout under ``output`` is that of :func:`fiscal_month_load`,
+    which can carry on from here; a rerun replaces the months and adds no keys.
+    """
+    t = Tables(spark, tables_dir)
+    output = output or scratch_path(spark, "all-fiscal-months")
+    by = ("fiscal_month_id",)
+    calendar = t.fiscal_calendar.where(F.col("fiscal_month_id").between(first, last))
+    days = calendar.agg(F.min("date_of_year").alias("lo"), F.max("date_of_year").alias("hi")).first()
+    span = staging.LoadMonth(last, last // 100, days.lo, days.hi)
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        # Rebalancing gives each month few files and still splits large months over several tasks.
+        (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*by).parquet(f"{output}/{name}"))
+        return spark.read.schema(df.schema).parquet(f"{output}/{name}").where(F.col(*by).between(first, last))
+
+    lines = staging.with_fiscal_month(staging.month_invoice_lines(t.billing_lines, span), "ar_date", calendar)
+    lines = materialize(lines, scratch_path(spark, "history-lines"))
+    rows = staging.with_fiscal_month(staging.month_authorizations(t.authorizations, span), "period_end_dt", calendar)
+    rows = materialize(rows, scratch_path(spark, "history-authorizations"))
+    all_keys, new_keys = _append_keys(rows, t.account_keys, f"{output}/account_keys_added")
+
+    audit = staging.audit_by_month(
+        calendar.select(*by).distinct(),
+        write(staging.stage_invoices(lines, t.business_units, as_of, by=by), "stage_invoices"),
+        write(staging.stage_invoice_products(lines, as_of, by=by), "stage_invoice_products"),
+        new_keys,
+        write(staging.stage_orders(rows, all_keys, t.business_units, by=by), "stage_orders"),
+        write(staging.stage_order_products(rows, by=by), "stage_order_products"),
+    )
+    return materialize(audit, f"{output}/history_audit")

@@ -49,6 +49,7 @@ def assign_surrogate_keys(
     width: int = 6,
     key: str = "bu_account_key",
     name: str = "bu_account",
+    batch: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Give names not yet keyed the next keys after the highest in use.
 
@@ -56,12 +57,17 @@ def assign_surrogate_keys(
     order, get ``<prefix>_<max + 1>``, ``<prefix>_<max + 2>``, ... padded to
     ``width`` digits; running out of digits is an error.  Returns
     ``(all_keys, new_keys)`` with columns ``key, name, is_new``; the new
-    keys are checkpointed so every later use sees the same numbering.
+    keys are checkpointed so every later use sees the same numbering.  With
+    ``batch``, a column of ``names``, a name is numbered in the smallest
+    batch that holds it, batch after batch, as separate runs would do; the
+    new keys then carry that batch.
     Rerunning with ``all_keys`` as ``existing`` adds nothing.
     """
-    wanted = names.select(F.col("name").alias(name)).where(F.col(name).isNotNull() & (F.col(name) != "")).distinct()
+    extra = [batch] if batch else []
+    wanted = names.select(F.col("name").alias(name), *extra).where(F.col(name).isNotNull() & (F.col(name) != ""))
+    wanted = wanted.groupBy(name).agg(F.min(batch).alias(batch)) if batch else wanted.distinct()
     unseen = wanted.join(existing.select(name).where(F.col(name).isNotNull()), name, "left_anti")
-    numbered = number_in_order(unseen, [F.col(name).asc()], position="__pos")
+    numbered = number_in_order(unseen, [F.col(c).asc() for c in (*extra, name)], position="__pos")
     top = highest_key_number(existing, key, prefix, width)
     limit = 10**width - 1
     n = F.col("__max") + F.col("__pos")
@@ -73,8 +79,9 @@ def assign_surrogate_keys(
             .alias(key),
             F.col(name),
             F.lit(True).alias("is_new"),
+            *extra,
         )
         .checkpoint(eager=True)
     )
     old = existing.select(F.col(key), F.col(name), F.lit(False).alias("is_new"))
-    return old.unionByName(new_keys), new_keys
+    return old.unionByName(new_keys.drop(*extra)), new_keys

@@ -53,6 +53,20 @@ def test_account_keys_never_change(spark, small_dir, tmp_path):
     assert {r.account_key for r in spark.read.parquet(f"{out}/stage_orders").collect()} <= known
 
 
+def test_history_load_equals_its_months_one_by_one(spark, small_dir, tmp_path):
+    together, apart = str(tmp_path / "together"), str(tmp_path / "apart")
+    audit = _rows(staging.load_all_fiscal_months(spark, small_dir, 202405, 202406, output=together))
+    for as_of in (MAY, JUNE):
+        staging.fiscal_month_load(spark, small_dir, as_of, apart)
+    written = lambda folder, table: _rows(spark.read.parquet(f"{folder}/{table}").drop("created_on", "updated_on"))
+    for table in ("account_keys_added", "stage_invoices", "stage_invoice_products", "stage_orders", "stage_order_products"):
+        assert written(together, table) == written(apart, table)
+    # A second load on top of the months loaded one by one changes no key and leaves one copy.
+    assert _rows(staging.load_all_fiscal_months(spark, small_dir, 202405, 202406, output=apart)) == audit
+    assert written(together, "account_keys_added") == written(apart, "account_keys_added")
+    assert written(together, "stage_orders") == written(apart, "stage_orders")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -28,6 +28,7 @@ CASES = [
     (staging_jobs.assign_account_keys, staging.ASSIGN_ACCOUNT_KEYS_SQL),
     (staging_jobs.stage_orders, staging.STAGE_ORDERS_SQL),
     (staging_jobs.stage_order_products, staging.STAGE_ORDER_PRODUCTS_SQL),
+    (staging_jobs.load_all_fiscal_months, staging.LOAD_ALL_FISCAL_MONTHS_SQL),
 ]
 IDS = [f.__name__ for f, _ in CASES]
 
