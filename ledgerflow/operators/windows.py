@@ -3,15 +3,15 @@
 "Latest row per key" is written as an aggregate of a struct rather than a
 ``row_number`` window: the aggregate combines rows map-side before the
 shuffle, whereas a window must move and sort every row of a key in one task.
-Rolling sums expand each monthly total into the periods it belongs to and
-re-aggregate, which also yields periods whose own month has no row.
+Rolling sums shuffle each monthly total once and run over the steps at which
+the sum changes, which also yields periods whose own month has no row.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_index, month_start
@@ -54,20 +54,36 @@ def rolling_month_sum(
 ) -> DataFrame:
     """Sum of ``value`` over the ``months`` months ending at each period, for every period in range.
 
-    ``first_period``/``last_period`` are month indexes.  A row of month m
-    contributes to periods m .. m + months - 1 clipped to the range, so a
-    period gets a row whenever any month of its window has one, even if
-    the period's own month is empty.  NULL values are ignored and a window
-    of only NULLs sums to NULL.
+    ``first_period``/``last_period`` are month indexes.  A row joins the sum
+    in its own month and leaves it ``months`` later; between two such steps
+    the sum stands still, so the periods are filled in after the shuffle and
+    a period gets a row whenever any month of its window has one.  NULL
+    values are ignored and a window of only NULLs sums to NULL.
     """
-    m = month_index(F.col(month))
-    lo = F.greatest(m, F.lit(first_period))
-    hi = F.least(m + F.lit(months - 1), F.lit(last_period))
-    expanded = (
-        df.where(lo <= hi)
-        .select(*keys, F.col(value), F.explode(F.sequence(lo, hi)).alias("__p"))
+    m, v = month_index(F.col(month)), F.col(value)
+    filled = v.isNotNull().cast("int")
+
+    def step(at: Column, change: Column, rows: Column, values: Column) -> Column:
+        return F.struct(at.alias("__at"), change.alias("__change"), rows.alias("__rows"), values.alias("__values"))
+
+    steps = (
+        df.where((m + F.lit(months - 1) >= F.lit(first_period)) & (m <= F.lit(last_period)))
+        .select(*keys, m.alias("__m"), v.alias("__v"), filled.alias("__filled"))
+        .repartition(*keys)
+        .select(*keys, F.inline(F.array(
+            step(F.col("__m"), F.col("__v"), F.lit(1), F.col("__filled")),
+            step(F.col("__m") + months, -F.col("__v"), F.lit(-1), -F.col("__filled")),
+        )))
     )
-    return expanded.groupBy(*keys, "__p").agg(F.sum(value).alias(value)).select(
+    in_order = Window.partitionBy(*keys).orderBy("__at")
+    so_far = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = steps.select(
+        *keys, F.greatest("__at", F.lit(first_period)).alias("__from"),
+        F.least(F.lead("__at").over(in_order) - 1, F.lit(last_period)).alias("__to"),
+        F.sum("__rows").over(so_far).alias("__rows"),
+        F.when(F.sum("__values").over(so_far) > 0, F.sum("__change").over(so_far)).alias(value),
+    ).where((F.col("__rows") > 0) & (F.col("__from") <= F.col("__to")))
+    return sums.select(*keys, F.explode(F.sequence("__from", "__to")).alias("__p"), value).select(
         *keys, month_start(F.col("__p")).alias(period_col), value
     )
 
