@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans import accounts
 from ledgerflow.session import scratch_path
-from ledgerflow.sources.files import sink_parquet
+from ledgerflow.sources.files import materialize, sink_parquet
 from ledgerflow.sources.tables import Tables
 
 AS_OF = accounts.AS_OF
@@ -45,9 +45,10 @@ def tier_changes(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, o
 def account_tier_report(
     spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, overrides: tuple[str, ...] = (), output: str | None = None
 ) -> DataFrame:
-    """Accounts per computed tier; writes ``changes`` and ``counts`` under ``output``."""
+    """Accounts per computed tier; writes ``features``, ``changes`` and ``counts`` under ``output``."""
     output = output or scratch_path(spark, "account-tier-report")
-    tiers = _tiers(spark, tables_dir, as_of, overrides)
+    features = materialize(_features(Tables(spark, tables_dir), as_of), f"{output}/features")
+    tiers = accounts.classify_account_tier(accounts.above_mean_flags(features), overrides)
     sink_parquet(accounts.tier_changes(tiers, Tables(spark, tables_dir).crm_accounts), f"{output}/changes")
     sink_parquet(accounts.tier_counts(tiers), f"{output}/counts")
     return spark.read.parquet(f"{output}/counts")

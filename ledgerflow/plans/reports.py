@@ -38,20 +38,26 @@ def revenue_by_month(orders: DataFrame, created: str = "created_at", cents: str
     return rows.groupBy(*keys).agg(F.expr(f"sum({cents}) div 100").cast("bigint").alias("dollars"))
 
 
-def lowest_response_rates(answers: DataFrame, k: int = 10, min_title_length: int = 8) -> DataFrame:
+def lowest_response_rates(answers: DataFrame, surveys: DataFrame, k: int = 10, min_title_length: int = 8) -> DataFrame:
     """The ``k`` titles with the lowest answered share among titles having both answered and unanswered rows.
 
-    ``answers`` has ``title``, ``no_answer`` (boolean) and ``answer``.  Rows
-    with a NULL flag are ignored; ``rate`` is answered / (answered +
+    ``answers`` has ``survey_id``, ``no_answer`` (boolean) and ``answer``;
+    ``surveys`` gives each ``survey_id`` its ``title``, which several may
+    share.  Answers are counted per survey before the titles are joined.
+    Rows with a NULL flag are ignored; ``rate`` is answered / (answered +
     unanswered) rounded half up to two places; ties go by title, NULL rates last.
     """
-    rows = answers.where(F.col("no_answer").isNotNull() & (F.length("title") > min_title_length))
-    per_title = rows.groupBy("title").agg(
-        F.count_if(~F.col("no_answer")).alias("__false_rows"),
-        F.count_if(F.col("no_answer")).alias("__true_rows"),
-        F.count(F.when(~F.col("no_answer"), F.col("answer"))).alias("answered"),
-        F.count(F.when(F.col("no_answer"), F.col("answer"))).alias("unanswered"),
-    ).where((F.col("__false_rows") > 0) & (F.col("__true_rows") > 0))
+    counts = {
+        "__false_rows": F.count_if(~F.col("no_answer")),
+        "__true_rows": F.count_if(F.col("no_answer")),
+        "answered": F.count(F.when(~F.col("no_answer"), F.col("answer"))),
+        "unanswered": F.count(F.when(F.col("no_answer"), F.col("answer"))),
+    }
+    per_survey = answers.where(F.col("no_answer").isNotNull()).groupBy("survey_id").agg(*[c.alias(name) for name, c in counts.items()])
+    titled = per_survey.join(surveys.where(F.length("title") > min_title_length), "survey_id")
+    per_title = titled.groupBy("title").agg(*[F.sum(name).alias(name) for name in counts]).where(
+        (F.col("__false_rows") > 0) & (F.col("__true_rows") > 0)
+    )
     rated = per_title.select(
         "title", "answered", "unanswered",
         half_up_ratio(F.col("answered"), F.col("answered") + F.col("unanswered")).alias("rate"),

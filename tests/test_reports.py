@@ -35,9 +35,12 @@ def test_quarter_of_100_phases_34_32_34(spark):
 
 
 def test_response_rate_rounds_half_up(spark):
-    rows = [("a long title", False, 1.0)] * 29 + [("a long title", True, 1.0)] * 171 + [("only answered", False, 1.0)]
-    df = spark.createDataFrame(rows, "title string, no_answer boolean, answer double")
-    got = [(r.title, r.answered, r.unanswered, str(r.rate)) for r in reports.lowest_response_rates(df).collect()]
+    # Surveys 1 and 2 share a title.
+    rows = [(1, False, 1.0)] * 29 + [(1, True, 1.0)] * 100 + [(2, True, 1.0)] * 71 + [(3, False, 1.0), (4, True, 1.0), (4, False, 1.0)]
+    answers = spark.createDataFrame(rows, "survey_id int, no_answer boolean, answer double")
+    titles = [(1, "a long title"), (2, "a long title"), (3, "only answered"), (4, "short")]
+    surveys = spark.createDataFrame(titles, "survey_id int, title string")
+    got = [(r.title, r.answered, r.unanswered, str(r.rate)) for r in reports.lowest_response_rates(answers, surveys).collect()]
     assert got == [("a long title", 29, 171, "0.15")]
 
 
