@@ -1,9 +1,11 @@
 """Find benchmark items in documents, also with their numbers, names and units changed.
 
 Numbers, names and units become typed placeholders, so a question keeps its
-template when its values change.  Windows of five template words are joined
-by hash; a document holds an item if it holds most of the item's windows and
-fills its slots consistently, every changed value always by the same new one.
+template when its values change.  Windows of five words are joined by hash,
+as templates and as plain words in lower case, so a copy is also found when its
+punctuation or its capitals are gone.  A document holds an item if it holds
+most of the item's windows in either form and fills its slots consistently,
+every changed value always by the same new one.
 """
 
 from __future__ import annotations
@@ -45,13 +47,15 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(block.range_hashes(block.offsets[:-1], block.offsets[1:]))
 
 
-def canonical_words(block: TextBlock, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each word as template and as written (in lower case), and the words of each text.
+def canonical_words(block: TextBlock, units: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each word as template, as loose template and as written (in lower case), and the words of each text.
 
     A number is a word of digits; a unit a listed word after a number; a name
-    a capitalised word inside a sentence.
+    a capitalised word inside a sentence.  The first word of a sentence may be
+    a name too: it is one in the loose template only.
     """
     block.fold_accents()
+    block.fold_sharp_s()
     starts, ends, bounds = block.runs(WORD_CHARACTERS)
     written = block.range_hashes(starts, ends)
     digits = np.concatenate([[0], np.cumsum(DIGITS[block.data])])
@@ -69,33 +73,53 @@ def canonical_words(block: TextBlock, units: np.ndarray) -> tuple[np.ndarray, np
     if len(solid):
         inside &= ~SENTENCE_ENDS[block.data[solid[np.maximum(before, 0)]]]
     second = np.minimum(starts + 1, max(len(block.data) - 1, 0))
-    name = inside & (ends - starts > 1) & CAPITALS[block.data[starts]] & SMALL[block.data[second]]
+    capitalised = (ends - starts > 1) & CAPITALS[block.data[starts]] & SMALL[block.data[second]]
 
-    template = written.copy()
-    template[name], template[unit], template[number] = NAME, UNIT, NUMBER
-    return template, written, bounds
+    template, loose = written.copy(), written.copy()
+    for words, name in ((template, capitalised & inside), (loose, capitalised)):
+        words[name], words[unit], words[number] = NAME, UNIT, NUMBER
+    return template, loose, written, bounds
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every window as ``id, at, template, slots``.
+def _placeholders(words: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Number of placeholders in each window."""
+    filled = np.concatenate([[0], np.cumsum(words <= UNIT)])
+    return filled[first + WINDOW] - filled[first]
 
-    ``slots`` packs 32 bits of the values at the first and the last word,
-    zero where those are plain words.
+
+def template_windows(texts: DataFrame, id_column: str, text_column: str, items: bool = False) -> DataFrame:
+    """Every window as ``id, at, template, slots``, once for each of its forms that differ.
+
+    The forms are plain words, the template and the loose template.  ``slots``
+    packs 32 bits of the first and the last word.  With ``items``, it is zero
+    where those are plain words, and windows that are mostly placeholders are
+    left out unless the text has no others.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units = _unit_hashes()
         for batch in batches:
             for block in text_blocks(batch.column(1), caseless=True):
-                template, written, bounds = canonical_words(block, units)
-                hashed, first = windows(mix(template), bounds, WINDOW)
-                slot = template <= UNIT
-                filled = np.concatenate([[0], np.cumsum(slot)])
-                telling = filled[first + WINDOW] - filled[first] <= WINDOW - MIN_PLAIN_WORDS
-                hashed, first = hashed[telling], first[telling]
-                value = np.where(slot, written >> np.uint64(32) | np.uint64(1), np.uint64(0))
-                slots = value[first] << np.uint64(32) | value[first + WINDOW - 1]
+                template, loose, written, bounds = canonical_words(block, units)
+                plain, first = windows(mix(written), bounds, WINDOW)
                 row = np.searchsorted(bounds, first, side="right") - 1
+                value = written >> np.uint64(32) | np.uint64(1)
+                counted = np.ones(len(first), dtype=bool)
+                if items:
+                    value[template > UNIT] = 0
+                    telling = _placeholders(template, first) <= WINDOW - MIN_PLAIN_WORDS
+                    counted = telling | (np.bincount(row[telling], minlength=block.rows)[row] == 0)
+                forms = [(plain, counted)]
+                before = plain
+                for words in (template, loose):
+                    hashed, _ = windows(mix(words), bounds, WINDOW)
+                    # The first word of a sentence may take one more place.
+                    few = _placeholders(words, first) <= WINDOW - MIN_PLAIN_WORDS + 1
+                    forms.append((hashed, counted & few & (hashed != before)))
+                    before = hashed
+                hashed = np.concatenate([form[chosen] for form, chosen in forms])
+                first, row = (np.concatenate([each[chosen] for _, chosen in forms]) for each in (first, row))
+                slots = value[first] << np.uint64(32) | value[first + WINDOW - 1]
                 yield pa.record_batch(
                     [
                         batch.column(0).take(pa.array(row + block.first_row)),
@@ -130,13 +154,14 @@ def find_items(
     ``benchmark`` has ``item_id`` and ``text``.  Returns the document id,
     ``item_id``, ``share`` (of the item's windows found), ``n_slots`` (values
     seen in the matched part), ``n_changed`` (those that differ from the
-    item's), and ``first_word``.  Texts of fewer than five words, null texts
+    item's), and ``first_word``.  The first word of a sentence may change but is
+    no value.  Texts of fewer than five words, null texts
     included, match nothing.  Rows that repeat an id are read as one document
     or item, so exact repeats change nothing.
     """
     checkpoint_dir(docs.sparkSession)
     items = (
-        template_windows(benchmark, "item_id", "text")
+        template_windows(benchmark, "item_id", "text", items=True)
         .dropDuplicates()
         .select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "template", F.col("slots").alias("item_slots"))
         .checkpoint()

@@ -92,6 +92,11 @@ class TextBlock:
         capital = (letter >= 0x80) & (letter <= 0x9E) & (letter != 0x97)
         self.values[second[capital]] = _CASELESS[letter[capital] + 0x20]
 
+    def fold_sharp_s(self) -> None:
+        """Also treat ß as ss, which stands for it in capitals."""
+        second = np.flatnonzero((self.data[:-1] == 0xC3) & (self.data[1:] == 0x9F)) + 1
+        self.values[second - 1] = self.values[second] = _CASELESS[ord("s")]
+
     def range_hashes(self, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
         """Hash of ``data[start:end]`` for each pair; equal strings get equal hashes wherever they stand."""
         prefix = np.zeros(len(self.data) + 1, dtype=np.uint64)

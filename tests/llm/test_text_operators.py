@@ -134,11 +134,21 @@ def test_benchmark_items_with_changed_values(spark):
     rows = [(1, f"{_text(1, 30)}. {asked} {_text(2, 30)}"), (2, item.format(7, 95).replace("Paris", "Berlin")), (3, asked.upper()),
             (4, "A train with 7 wagons leaves for Paris at 95 km an hour and 9 guards ride along until it stops in Rome"), (5, None), (6, _text(3, 99))]
     got = {(r.doc_id, r.item_id): r.n_changed for r in decontamination.find_items(_frame(spark, rows), benchmark).collect()}
-    assert set(got) == {(1, 1), (2, 1)} | ({(3, 1)} & set(got)) and got[1, 1] == 0 and got[2, 1] == 3
+    assert got == {(1, 1): 0, (2, 1): 3, (3, 1): 0}
     several = decontamination.find_items(_frame(spark, rows), benchmark, broadcast_windows=4).collect()
     assert {(r.doc_id, r.item_id) for r in several} == set(got)
 
 
+def test_benchmark_items_without_punctuation_and_with_new_first_words(spark):
+    # Made up: short sentences, so that most windows hold the start of one.
+    item = "Tom owns 12 red boats. Every boat needs two new sails. Tom sells one old boat. Nobody in Gießen wants the other boats. Tom paints them all green."
+    rows = [(1, item), (2, item.replace(".", "")), (3, item.replace(".", " ").upper()), (4, item.replace("Tom", "Anna").replace("12", "31")),
+            (5, item.lower()), (6, "Anna Bob Carl Dora Emil Fritz"), (7, "Gerd Hans Ida Jan Karl Lea")]
+    benchmark = spark.createDataFrame([(1, item), (2, rows[5][1])], "item_id int, text string")
+    got = {(r.doc_id, r.item_id): r.share for r in decontamination.find_items(_frame(spark, rows), benchmark).collect()}
+    assert set(got) == {(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 2)} and got[2, 1] == got[3, 1] == got[5, 1] == 1
+
+
 def _components(nodes, linked):
     group = {n: n for n in nodes}
     changed = True
