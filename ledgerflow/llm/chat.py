@@ -58,19 +58,17 @@ def training_examples(formatted: DataFrame) -> DataFrame:
 
     The training text is ``context + reply``; the loss covers ``reply`` only.
     """
-    replies = F.filter(
-        F.transform("trainable", lambda train, at: F.when(train, at)), lambda at: at.isNotNull()
-    )
-    rows = formatted.select("conv_id", "transcript", F.explode(replies).alias("reply_turn"))
-    before = F.array_join(F.slice(_pieces(F.col("transcript")), F.lit(1), F.col("reply_turn")), END)
-    reply = F.get(_pieces(F.col("transcript")), F.col("reply_turn"))
+    pieces = F.transform(_pieces(F.col("transcript")), lambda piece, at: F.struct(at.alias("at"), piece.alias("piece")))
+    replies = F.filter(pieces, lambda turn: F.get("trainable", turn["at"]))
+    rows = formatted.select("conv_id", "transcript", F.explode(replies).alias("turn"))
+    before = F.call_function("substring_index", F.col("transcript"), F.lit(END), F.col("turn.at"))
     return rows.select(
         "conv_id",
-        "reply_turn",
+        F.col("turn.at").alias("reply_turn"),
         F.concat(
-            before, F.when(F.col("reply_turn") > 0, END).otherwise(""), F.substring_index(reply, TEXT, 1), F.lit(TEXT)
+            before, F.when(F.col("turn.at") > 0, END).otherwise(""), F.substring_index("turn.piece", TEXT, 1), F.lit(TEXT)
         ).alias("context"),
-        F.substring_index(reply, TEXT, -1).alias("reply"),
+        F.substring_index("turn.piece", TEXT, -1).alias("reply"),
     )
 
 
@@ -78,29 +76,37 @@ def read_back(formatted: DataFrame) -> DataFrame:
     """Recover from the formatted text what each conversation said and what is trained on, as digests.
 
     ``turns_sha256`` covers every role and text, each followed by a newline;
-    ``loss_sha256`` the replies under the loss of all examples, in order.
+    ``loss_sha256`` the replies of all training examples, in the order in
+    which their contexts grow.
     """
     text_of = lambda piece: unescape(F.substring_index(piece, TEXT, -1))
     role_of = lambda piece: unescape(F.substring(F.substring_index(piece, TEXT, 1), len(ROLE) + 1, 2**31 - 1))
     said = F.transform(
         _pieces(F.col("transcript")), lambda piece: F.concat(role_of(piece), F.lit("\n"), text_of(piece), F.lit("\n"))
     )
-    trained = F.zip_with(
-        _pieces(F.col("transcript")), "trainable", lambda piece, train: F.when(train, text_of(piece)).otherwise("")
-    )
-    return formatted.select(
-        "conv_id",
-        F.size("trainable").cast("long").alias("n_turns"),
-        F.array_join(said, "").alias("said"),
-        F.array_join(trained, "").alias("trained"),
+    # Ids in a struct also match when they are null.
+    conversations = formatted.select(
+        F.struct("conv_id").alias("id"),
+        F.size(_pieces(F.col("transcript"))).cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, "").cast("binary"), 256).alias("turns_sha256"),
         F.char_length("transcript").cast("long").alias("formatted_chars"),
-        F.size(F.filter("trainable", lambda train: train)).cast("long").alias("n_examples"),
-    ).select(
-        "conv_id",
+    )
+    example = F.struct(F.char_length("context").alias("loss_start"), "reply")
+    replies = training_examples(formatted).groupBy(F.struct("conv_id").alias("id")).agg(
+        F.sort_array(F.collect_list(example)).alias("examples")
+    )
+    trained = replies.select(
+        "id",
+        F.size("examples").cast("long").alias("n_examples"),
+        F.array_join(F.transform("examples", lambda each: unescape(each["reply"])), "").alias("trained"),
+    )
+    loss = F.coalesce("trained", F.lit(""))
+    return conversations.join(trained, "id", "left").select(
+        "id.conv_id",
         "n_turns",
-        F.sha2(F.col("said").cast("binary"), 256).alias("turns_sha256"),
-        F.char_length("trained").cast("long").alias("loss_chars"),
-        F.sha2(F.col("trained").cast("binary"), 256).alias("loss_sha256"),
+        "turns_sha256",
+        F.char_length(loss).cast("long").alias("loss_chars"),
+        F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
         "formatted_chars",
-        "n_examples",
+        F.coalesce("n_examples", F.lit(0).cast("long")).alias("n_examples"),
     )

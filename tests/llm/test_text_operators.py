@@ -265,6 +265,16 @@ def test_chat_round_trip(spark):
     assert all(transcript.startswith(r.context + r.reply + chat.END) and r.context.count(chat.END) == r.reply_turn for r in examples)
 
 
+def test_digests_cover_the_training_examples(spark, monkeypatch):
+    # Made up: one conversation with two replies, one without any, and one without an id.
+    rows = [(1, k, "assistant" if k % 2 else "user", f"text {k}") for k in range(4)] + [(2, 0, "user", "hi"), (None, 0, "assistant", "yes")]
+    formatted = chat.format_conversations(spark.createDataFrame(rows, "conv_id int, turn int, role string, text string"))
+    build = chat.training_examples
+    assert {r.conv_id: (r.n_examples, r.loss_chars) for r in chat.read_back(formatted).collect()} == {1: (2, 12), 2: (0, 0), None: (1, 3)}
+    monkeypatch.setattr(chat, "training_examples", lambda formatted: build(formatted).where("reply_turn != 1"))
+    assert {r.conv_id: (r.n_examples, r.loss_chars) for r in chat.read_back(formatted).collect()} == {1: (1, 6), 2: (0, 0), None: (1, 3)}
+
+
 def test_empty_tables(spark):
     docs = _frame(spark, []).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
