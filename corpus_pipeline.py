@@ -15,6 +15,7 @@ from ledgerflow.llm.decontamination import find_items
 from ledgerflow.llm.line_dedup import drop_common_lines
 from ledgerflow.llm.mixing import cycling_weights, document_sizes, mix_sources
 from ledgerflow.llm.quality import apply_rules, train
+from ledgerflow.llm.row_keys import row_key
 from ledgerflow.llm.simhash import keep_one_of_each
 from ledgerflow.session import scratch_path
 from ledgerflow.sources.tables import read_table
@@ -57,9 +58,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = find_items(docs, read_table(spark, sf_dir, "benchmark"))
-    found = leaks.select(F.struct("doc_id").alias("__id")).distinct()
-    return docs.withColumn("__id", F.struct("doc_id")).join(found, "__id", "left_anti").drop("__id")
+    rows = docs.withColumn("__row", F.xxhash64(row_key()))
+    found = find_items(rows, read_table(spark, sf_dir, "benchmark"), id_column="__row").select("__row").distinct()
+    return rows.join(found, "__row", "left_anti").drop("__row")
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +69,12 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     ``taken`` says how much to read of each document: more than its size
     means that it is repeated.  Input columns of these names are replaced.
     """
-    sizes = document_sizes(docs)
+    sizes = document_sizes(docs.select(row_key().alias("doc_id"), "source", "text"))
     mix = mix_sources(sizes, cycling_weights(sizes, SOURCE_WEIGHTS)).where("taken > 0")
     added = ["size", "source_size", "target", "taken"]
-    per_id = mix.groupBy(F.struct("doc_id").alias("__id")).agg(*[F.max(name).alias(name) for name in added])
-    rows = docs.drop(*added).withColumn("__id", F.struct("doc_id"))
-    return rows.join(per_id.hint("shuffle_hash"), "__id").drop("__id")
+    per_row = mix.groupBy(F.col("doc_id").alias("__row")).agg(*[F.max(name).alias(name) for name in added])
+    rows = docs.drop(*added).withColumn("__row", row_key())
+    return rows.join(per_row.hint("shuffle_hash"), "__row").drop("__row")
 
 
 STAGES = [

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.row_keys import row_key
 from ledgerflow.llm.skew import join_unique
 from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.tables import read_table
@@ -259,11 +260,14 @@ def near_duplicates(
 
 
 def keep_one_of_each(docs: DataFrame, distance: int = MAX_DISTANCE, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """The documents without their near duplicates: the smallest ``doc_id`` of each group stays, once."""
-    groups = near_duplicates(docs.select("doc_id", "text"), distance, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id").alias("__id")).distinct()
-    rows = docs.withColumn("__id", F.struct("doc_id"))
-    return rows.join(kept, "__id", "left_semi").dropDuplicates(["__id"]).drop("__id")
+    """The documents without their near duplicates: one row of each group stays, that with the smallest ``doc_id``.
+
+    Different texts with one id, or without any, are documents of their own.
+    """
+    rows = docs.withColumn("__row", row_key())
+    groups = near_duplicates(rows.select("__row", "text"), distance, shingle_words, id_column="__row")
+    kept = groups.select(F.col("component_id").alias("__row")).distinct()
+    return rows.join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
 
 
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,3 +42,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
         assert extra.columns[-4:] == ["kept", "n_lines", "rest", "size.x"], name
     assert {(r.kept, r.n_lines, r.rest) for r in extra.collect()} == {("k", 7, 1.5)}
     assert corpus_pipeline.source_mix(spark, extra, str(tmp_path)).where("kept = 'k'").count() == len(mix)
+
+
+def test_null_and_repeated_ids_keep_their_documents(spark, tmp_path):
+    question = _text("question", 30)
+    ids = [None, None, None, 7, 7, 8]
+    texts = [_text(i, 60 + 10 * i) for i in range(6)]
+    leaking = [(None, f"{_text(50, 40)} {question}"), (7, f"{_text(51, 40)} {question}")]
+    rows = [*zip(ids, texts), *leaking, (None, texts[5]), (None, texts[0]), (7, texts[3])]
+    docs = spark.createDataFrame([(*row, "s") for row in rows], "doc_id long, text string, source string")
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+
+    order = lambda rows: sorted(rows, key=str)
+    docs = corpus_pipeline.near_duplicates(spark, docs, str(tmp_path))
+    assert order((r.doc_id, r.text) for r in docs.collect()) == order([*zip(ids, texts), *leaking])
+    docs = corpus_pipeline.decontamination(spark, docs, str(tmp_path))
+    assert order((r.doc_id, r.text) for r in docs.collect()) == order(zip(ids, texts))
+    mix = corpus_pipeline.source_mix(spark, docs, str(tmp_path)).collect()
+    assert len(mix) == 6 and all(r["size"] == len(r.text.split()) for r in mix)
