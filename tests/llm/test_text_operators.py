@@ -127,6 +127,26 @@ def test_license_phrases_and_notices(spark):
     assert 0.8 <= got[3].score < 1 == got[1].score
 
 
+def test_license_notices_with_one_changed_word(spark):
+    rows, labels = [], {}
+    for notice in licenses.NOTICES:
+        words = notice.words.split()
+        for at, word in enumerate(words):
+            for changed in ([*words[:at], "other", *words[at + 1 :]], [*words[:at], "other", *words[at:]]):
+                if word not in notice.needs.split() or len(changed) > len(words):
+                    labels[len(rows)] = notice.label
+                    rows.append((len(rows), " ".join(["so", "it", "is", *changed, "and", "more"])))
+    for text, label in (("Attribution-NonCommercial-ShareAlike", "cc-by-nc,cc-by-sa"), ("Attribution", "cc-by"), ("Attribution-ShareAlike", "cc-by-sa"),
+                        ("Attribution-NoDerivatives", "")):
+        labels[len(rows)] = label
+        rows.append((len(rows), f"Creative Commons {text} 4.0 International License"))
+    for text in ("GNU Lesser General Public License version 3", "GNU General Public License version 2"):
+        labels[len(rows)] = ""
+        rows.append((len(rows), f"Licensed under the {text}"))
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(_frame(spark, rows)).collect()}
+    assert {rows[i][1]: got[i] for i in labels if got[i] != labels[i]} == {}
+
+
 def test_benchmark_items_with_changed_values(spark):
     item = "A train with {0} wagons leaves for Paris at {1} km an hour and {0} guards ride along until it stops in Rome"
     asked = item.format(12, 80)
