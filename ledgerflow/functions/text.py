@@ -54,6 +54,11 @@ def entity_key(c: ColumnLike, rewrites: dict[str, str] | None = None) -> Column:
     return out
 
 
+def letters_and_digits(c: ColumnLike) -> Column:
+    """Lower-cased text with only its letters and digits (of any script) left; NULL when nothing is left."""
+    return F.nullif(F.regexp_replace(F.lower(_col(c)), r"[^\p{L}\p{Nd}]", ""), F.lit(""))
+
+
 def is_multibyte(c: ColumnLike) -> Column:
     """True when the UTF-8 byte length differs from the character length."""
     c = _col(c)

@@ -55,3 +55,11 @@ def rematch_queue(spark: SparkSession, tables_dir: str, output: str | None = Non
     """Replace the re-match queue at ``output`` (a new folder by default) and return it."""
     queue = customers.rematch_queue(Tables(spark, tables_dir).customer_master)
     return materialize(queue, output or scratch_path(spark, "rematch-queue"))
+
+
+def customer_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_change_log(Tables(spark, tables_dir).customer_master)
+
+
+def duplicate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.duplicate_companies(Tables(spark, tables_dir).customer_master)

@@ -31,6 +31,21 @@ def stage_invoices(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF,
     return materialize(staging.stage_invoices(lines, t.business_units, as_of), output or scratch_path(spark, "stage-invoices"))
 
 
+def late_invoice_load(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None) -> DataFrame:
+    """Write the corrections that late lines make to invoices staged before, by fiscal month, and return them.
+
+    The folder of each month under ``output`` holds all its late lines so far
+    and is replaced as a whole, so a rerun adds no correction twice.
+    """
+    t = Tables(spark, tables_dir)
+    lines = staging.late_invoice_lines(t.billing_lines, t.fiscal_calendar)
+    corrections = staging.late_invoices(lines, t.business_units, as_of)
+    output = output or scratch_path(spark, "late-invoices")
+    (corrections.hint("rebalance", "fiscal_month_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("fiscal_month_id").parquet(output))
+    return spark.read.schema(corrections.schema).parquet(output).select(*corrections.columns)
+
+
 def stage_invoice_products(
     spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF, output: str | None = None
 ) -> DataFrame:

@@ -1,20 +1,23 @@
 """Customer master data: current versions, staging copy, multibyte names,
-country recognition, tax-id checks and the re-match queue."""
+country recognition, tax-id checks, the re-match queue, the change log and
+probable duplicates."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import (
     canonical_country,
     clean_text,
     is_multibyte,
+    letters_and_digits,
     pad_postal_code,
     valid_tax_id,
 )
+from ledgerflow.operators.similarity import similar_texts
 from ledgerflow.operators.windows import latest_per_key
 
 CUSTOMER_COLUMNS = (
@@ -35,6 +38,58 @@ def current_customers(customer_master: DataFrame) -> DataFrame:
     return latest_per_key(customer_master, ["party_number"], ["updated_at"])
 
 
+def customer_versions(customer_master: DataFrame) -> DataFrame:
+    """One row per party and ``updated_at``: ties and repeated rows are settled like those of the current row."""
+    return latest_per_key(customer_master, ["party_number", "updated_at"], [])
+
+
+def customer_change_log(customer_master: DataFrame) -> DataFrame:
+    """Every field whose value differs between a party's version and the one before, with both values as text.
+
+    Values compare as they are, and NULL differs from everything but NULL.
+    A first version changes nothing.
+    """
+    fields = [c for c in CUSTOMER_COLUMNS if c not in ("party_number", "updated_at")]
+    versions = customer_versions(customer_master).select(
+        "party_number", F.col("updated_at").alias("changed_at"), F.struct(*[F.col(c).cast("string").alias(c) for c in fields]).alias("new")
+    )
+    in_order = Window.partitionBy("party_number").orderBy("changed_at")
+    compared = versions.withColumn("old", F.lag("new").over(in_order)).where(F.col("old").isNotNull())
+    pairs = F.array(*[
+        F.struct(F.lit(c).alias("field"), F.col(f"old.{c}").alias("old_value"), F.col(f"new.{c}").alias("new_value")) for c in fields
+    ])
+    changes = F.filter(pairs, lambda pair: ~pair["old_value"].eqNullSafe(pair["new_value"]))
+    return compared.select("party_number", "changed_at", F.inline(changes))
+
+
+def duplicate_companies(customer_master: DataFrame) -> DataFrame:
+    """Pairs of parties whose names differ in at most a tenth of their characters, for review.
+
+    Names compare without case, spaces and punctuation; a translated name
+    counts before the original one.  Similar spellings are found among
+    distinct names, and only then matched with the parties that bear them.
+    """
+    parties = current_customers(customer_master).select(
+        "party_number",
+        F.coalesce(letters_and_digits("translated_name"), letters_and_digits("party_name")).alias("name"),
+        *[letters_and_digits(column).alias(column) for column in ("country", "city", "address1")],
+    ).where(F.col("name").isNotNull())
+    alike = similar_texts(parties.select("name").distinct(), "name")
+    both_ways = alike.select("text", "other", "distance").union(alike.select("other", "text", "distance"))
+    one = parties.select(*[F.col(c).alias(f"{c}_1") for c in parties.columns])
+    other = parties.select(*[F.col(c).alias(f"{c}_2") for c in parties.columns])
+    in_order = F.col("party_number_1") < F.col("party_number_2")
+    same = one.join(other, (F.col("name_1") == F.col("name_2")) & in_order).withColumn("distance", F.lit(0))
+    similar = one.join(both_ways, F.col("name_1") == F.col("text")).join(other, (F.col("other") == F.col("name_2")) & in_order)
+    return same.unionByName(similar.drop("text", "other")).select(
+        F.col("party_number_1").alias("party_number"), F.col("party_number_2").alias("other_party_number"), "distance",
+        *[
+            (F.col(f"{column}_1") == F.col(f"{column}_2")).alias(label)
+            for column, label in (("country", "same_country"), ("city", "same_city"), ("address1", "same_street"))
+        ],
+    )
+
+
 def upsert_customer_master(master: DataFrame | None, deliveries: DataFrame) -> DataFrame:
     """Merge delivered versions into the master: newer versions replace, new parties are inserted.
 
@@ -197,3 +252,32 @@ WHERE (duns_number IS NULL OR duns_number = '999999999')
   AND duns_confidence < 100
   AND {_COUNTRY_SQL.format(c='country')} IS NOT NULL
 """
+
+_LOGGED = [c for c in CUSTOMER_COLUMNS if c not in ("party_number", "updated_at")]
+
+CUSTOMER_VERSIONS_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY party_number, updated_at ORDER BY {_CURRENT_ORDER}) AS rn
+  FROM customer_master) WHERE rn = 1
+"""
+
+CUSTOMER_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT *, row_number() OVER (PARTITION BY party_number ORDER BY updated_at) AS n FROM ({CUSTOMER_VERSIONS_SQL}))
+""" + " UNION ALL ".join(
+    f"""SELECT b.party_number, b.updated_at AS changed_at, '{c}' AS field, a.{c}::VARCHAR AS old_value, b.{c}::VARCHAR AS new_value
+FROM v a JOIN v b ON a.party_number = b.party_number AND b.n = a.n + 1 WHERE a.{c} IS DISTINCT FROM b.{c}
+""" for c in _LOGGED
+)
+
+_LETTERS_SQL = "nullif(regexp_replace(lower({}), '[^\\p{{L}}\\p{{Nd}}]', '', 'g'), '')"
+
+DUPLICATE_COMPANIES_SQL = f"""
+WITH p AS (SELECT party_number, coalesce({_LETTERS_SQL.format('translated_name')}, {_LETTERS_SQL.format('party_name')}) AS name,
+                  {_LETTERS_SQL.format('country')} AS country, {_LETTERS_SQL.format('city')} AS city, {_LETTERS_SQL.format('address1')} AS street
+           FROM ({CURRENT_CUSTOMERS_SQL}))
+SELECT a.party_number, b.party_number AS other_party_number, d.distance,
+       a.country = b.country AS same_country, a.city = b.city AS same_city, a.street = b.street AS same_street
+FROM p a JOIN p b ON a.party_number < b.party_number AND abs(length(a.name) - length(b.name)) <= greatest(length(a.name), length(b.name)) // 10,
+LATERAL (SELECT levenshtein(a.name, b.name) AS distance) d
+WHERE d.distance <= greatest(length(a.name), length(b.name)) // 10
+"""
