@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.row_keys import text_key
 from ledgerflow.llm.skew import join_unique
 from ledgerflow.llm.text_blocks import row_of, text_blocks
 from ledgerflow.sources.tables import read_table
 
 
-def long_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int) -> DataFrame:
-    """One row per line of ``min_chars`` characters or more: ``doc``, line number ``at``, 128-bit ``digest``.
+def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
+    """One row per line of ``min_chars`` characters or more in ``doc, text``: ``doc``, line number ``at``, 128-bit ``digest``.
 
     Lines are compared without surrounding white space and with A-Z in lower case.
     """
@@ -47,14 +48,14 @@ def long_lines(docs: DataFrame, id_column: str, text_column: str, min_chars: int
 
     schema = T.StructType(
         [
-            T.StructField("doc", docs.schema[id_column].dataType),
+            T.StructField("doc", docs.schema["doc"].dataType),
             T.StructField("at", T.IntegerType()),
             T.StructField("high", T.LongType()),
             T.StructField("low", T.LongType()),
         ]
     )
-    rows = docs.select(id_column, text_column).mapInArrow(scan, schema)
-    return rows.select(F.struct("doc").alias("doc"), "at", F.struct("high", "low").alias("digest"))
+    rows = docs.select("doc", "text").mapInArrow(scan, schema)
+    return rows.select("doc", "at", F.struct("high", "low").alias("digest"))
 
 
 def drop_common_lines(
@@ -71,24 +72,25 @@ def drop_common_lines(
     ``n_lines`` and ``n_dropped`` (replacing input columns of those names).
 
     A null text stays null and counts as one empty line.  Rows with the same
-    id count as one document, and each of them is rewritten; a null id is a
-    document of its own that ranks below all others.  Other columns may have
+    id count as one document, and each of them is rewritten by its own lines;
+    rows without an id count as one that ranks below all others.  Other columns may have
     any name and pass through unchanged.
     """
-    found = long_lines(docs, id_column, text_column, min_chars)
+    keyed = docs.select(text_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    found = long_lines(keyed, min_chars).withColumn("named", F.struct("doc.id"))
     common = (
-        found.groupBy("digest", "doc").agg(F.lit(1).alias("one"))
-        .groupBy("digest").agg(F.count("one").alias("n"), F.max("doc").alias("keeper"))
+        found.groupBy("digest", "named").agg(F.lit(1).alias("one"))
+        .groupBy("digest").agg(F.count("one").alias("n"), F.max("named").alias("keeper"))
         .where(F.col("n") >= min_documents)
         .select("digest", "keeper")
     )
     dropped = (
         join_unique(found, common, "digest", spread_by=["doc", "at"])
-        .where(F.col("doc") != F.col("keeper"))
+        .where(F.col("named") != F.col("keeper"))
         .groupBy("doc")
         .agg(F.collect_set("at").alias("drop"))
     )
-    rows = docs.select(F.struct(F.col(id_column).alias("doc")).alias("doc"), F.struct("*").alias("row"))
+    rows = docs.select(text_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
     joined = rows.join(dropped.hint("shuffle_hash"), "doc", "left")
     text = F.col(f"row.`{text_column}`")
     every = F.split(F.coalesce(text, F.lit("")), "\n")

@@ -2,8 +2,8 @@
 
 Lines are cut further at sentence ends, so a passage is also found where it
 starts or ends inside another line.  Of equal units the earliest stays; a run
-of repeated units long enough to be a passage is reported for removal, with
-its place in the original text.
+of repeated units long enough to be a passage is removed, and its place in the
+original text kept.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.row_keys import text_key
 from ledgerflow.llm.skew import join_unique
 from ledgerflow.llm.text_blocks import NOT_SPACES, SPACES, TextBlock, byte_set, text_blocks
 from ledgerflow.sources.tables import read_table
@@ -47,8 +48,8 @@ def _units(block: TextBlock, word_starts: np.ndarray) -> tuple[np.ndarray, np.nd
     return row[filled], starts[filled], ends[filled]
 
 
-def hashed_units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Every unit: ``doc``, its number ``at``, character range, ``words`` and ``digest``."""
+def hashed_units(docs: DataFrame) -> DataFrame:
+    """Every unit of ``doc, text``: ``doc``, its number ``at``, character range, ``words`` and ``digest``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,24 +77,19 @@ def hashed_units(docs: DataFrame, id_column: str, text_column: str) -> DataFrame
 
     integers = [T.StructField(name, T.IntegerType()) for name in ("at", "start", "end", "words")]
     longs = [T.StructField(name, T.LongType()) for name in ("high", "low")]
-    schema = T.StructType([T.StructField("doc", docs.schema[id_column].dataType), *integers, *longs])
-    rows = docs.select(id_column, text_column).mapInArrow(scan, schema)
+    schema = T.StructType([T.StructField("doc", docs.schema["doc"].dataType), *integers, *longs])
+    rows = docs.select("doc", "text").mapInArrow(scan, schema)
     return rows.select("doc", "at", "start", "end", "words", F.struct("high", "low").alias("digest"))
 
 
-def repeated_passages(
-    docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """Passages of ``min_words`` words or more that stand earlier in the corpus, one row each.
-
-    Returns the document id, ``start`` and ``end`` (characters from 0, end
-    excluded), ``n_words``, and ``kept_in``, the document that keeps the
-    passage's first unit.  Documents rank by id (null first), units by place.
-    Case and the white space around units do not matter.  Null and empty
-    texts have no units.  Rows that repeat an id are read as one document,
-    so exact repeats of a row change nothing.
+def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
+    """Passages of ``min_words`` words or more in ``doc, text`` that stand earlier in the corpus, one row each.
+
+    Returns ``doc``, ``start`` and ``end`` (characters from 0, end excluded),
+    ``n_words``, and ``kept_in``, the document that keeps the passage's first
+    unit.  Documents rank by ``doc``, units by place.
     """
-    units = hashed_units(docs, id_column, text_column)
+    units = hashed_units(docs)
     first = (
         units.groupBy("digest")
         .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"))
@@ -106,8 +102,8 @@ def repeated_passages(
         .select("doc", "at", "start", "end", "words", F.col("first.doc").alias("kept_in"))
         .distinct()
     )
-    in_text = Window.partitionBy("doc").orderBy("at", "start", "end")
-    runs = repeats.withColumn("run", F.col("at") - F.dense_rank().over(in_text))
+    in_text = Window.partitionBy("doc").orderBy("at")
+    runs = repeats.withColumn("run", F.col("at") - F.row_number().over(in_text))
     return (
         runs.groupBy("doc", "run")
         .agg(
@@ -117,28 +113,47 @@ def repeated_passages(
             F.min_by("kept_in", "at").alias("kept_in"),
         )
         .where(F.col("n_words") >= min_words)
-        .select(F.col("doc").alias(id_column), "start", "end", "n_words", "kept_in")
+        .drop("run")
     )
 
 
-def remove_passages(docs: DataFrame, passages: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without the given character ranges; all columns but the text stay as they are."""
-    spans = passages.groupBy(F.struct(F.col(id_column).alias("id")).alias("__id")).agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("__spans")
-    )
-    text = F.col(f"`{text_column}`")
-    step = lambda done, span: F.struct(
-        F.concat(done["kept"], F.substring(text, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))).alias("kept"),
-        F.greatest(done["at"], span["end"]).alias("at"),
-    )
-    rest = lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.lit(2**31 - 1)))
-    kept = F.aggregate("__spans", F.struct(F.lit("").alias("kept"), F.lit(0).alias("at")), step, rest)
-    joined = docs.withColumn("__id", F.struct(F.col(id_column).alias("id"))).join(spans, "__id", "left")
-    return joined.withColumn(text_column, F.when(F.col("__spans").isNull(), text).otherwise(kept)).select(
-        *[F.col(f"`{name}`") for name in docs.columns]
-    )
+def remove_passages(
+    docs: DataFrame, min_words: int = MIN_WORDS, id_column: str = "doc_id", text_column: str = "text", changed_only: bool = False
+) -> DataFrame:
+    """The documents without the passages that stand earlier in the corpus; all other columns stay as they are.
+
+    Adds ``passages`` (replacing a column of that name): ``start``, ``end``
+    and ``n_words`` of each removed passage in the original text, and
+    ``kept_in``, the id of the document that keeps it.  Documents rank by id,
+    null first.  Different texts with one id, or without any, are documents
+    of their own; exact repeats of a row are one document.  Case and the
+    white space around sentences do not matter.  Null and empty texts stay.
+    With ``changed_only``, documents that lose nothing are left out.
+    """
+    keyed = docs.select(text_key(id_column, text_column).alias("doc"), F.col(text_column).alias("text"))
+    found = repeated_passages(keyed, min_words)
+    passage = F.struct("start", "end", "n_words", F.col("kept_in.id").alias("kept_in"))
+    spans = found.groupBy("doc").agg(F.sort_array(F.collect_list(passage)).alias("passages"))
+    text = F.col(f"row.`{text_column}`")
+    starts = F.concat(F.array(F.lit(0)), F.transform("passages", lambda p: p["end"]))
+    ends = F.concat(F.transform("passages", lambda p: p["start"]), F.array(F.lit(2**31 - 1)))
+    pieces = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    rows = docs.select(text_key(id_column, text_column).alias("doc"), F.struct("*").alias("row"))
+    joined = rows.join(spans.hint("shuffle_hash"), "doc", "inner" if changed_only else "left")
+    columns = {name: F.col(f"row.`{name}`") for name in docs.columns if name != "passages"}
+    columns[text_column] = F.when(F.col("passages").isNull(), text).otherwise(F.array_join(pieces, ""))
+    none = F.from_json(F.lit("[]"), spans.schema["passages"].dataType)
+    return joined.select(*[value.alias(name) for name, value in columns.items()], F.coalesce("passages", none).alias("passages"))
 
 
 def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every repeated passage to remove from the documents."""
-    return repeated_passages(read_table(spark, tables_dir, "documents"))
+    """Per document that loses passages: what was removed, by original offsets, and the digest of the text that stays."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", F.char_length("text").cast("long").alias("before"))
+    listed = F.transform("passages", lambda p: F.concat_ws(":", p["start"].cast("string"), p["end"].cast("string"), p["kept_in"].cast("string")))
+    return remove_passages(docs, changed_only=True).select(
+        "doc_id",
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.col("before") - F.char_length("text")).alias("n_removed"),
+        F.array_join(listed, ",").alias("passages"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"),
+    )

@@ -17,3 +17,8 @@ def row_key() -> Column:
         F.xxhash64("text").alias("digest"),
         F.xxhash64(F.lit(1), F.col("text")).alias("second_digest"),
     )
+
+
+def text_key(id_column: str, text_column: str) -> Column:
+    """``id`` and a digest of the text: tells rows apart that share an id or have none, unless they are exact repeats."""
+    return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("mark"))

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.row_keys import text_key
 from ledgerflow.llm.skew import join_unique
-from ledgerflow.llm.text_blocks import TextBlock, text_blocks
+from ledgerflow.llm.text_blocks import TextBlock, mix, text_blocks
 from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.tables import read_table
 
@@ -29,8 +30,9 @@ LENGTH = 400
 ANCHOR_SHARE = 4
 #: Bytes compared at a time when suffixes are sorted.
 TOKEN = 50
-#: Different surroundings of one anchor that are sorted together; anchors with more are compared by digests.
-MAX_SURROUNDINGS = 20_000
+#: Different surroundings of one anchor that are sorted together; those of a more common anchor are told apart by
+#: the text beside it, and compared by digests if that is common too.
+MAX_SURROUNDINGS = 2_000
 #: Text sorted at a time inside a task.
 SORT_BYTES = 2 << 20
 
@@ -47,7 +49,7 @@ def anchored_ranges(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarr
     if n <= 0:
         return (np.empty(0, np.int64),) * 3
     at = np.arange(len(block.data) - size + 1)
-    order = block.range_hashes(at, at + size) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
+    order = block.rolling_hashes(at, at + size) >> np.uint64(32) << np.uint64(32) | at.astype(np.uint64)
     rows = -(-len(order) // width) + 1
     padded = np.full(rows * width, np.uint64(2**64 - 1))
     padded[: len(order)] = order
@@ -105,6 +107,24 @@ def ranges_of(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(scan, schema)
 
 
+def token_hashes(block: TextBlock, length: int) -> dict[int, np.ndarray]:
+    """Hash of the token at every byte, for the sizes of tokens that ``length`` bytes are cut into."""
+    every = np.arange(len(block.data) + 1)
+    sizes = {min(TOKEN, length), length % TOKEN} - {0}
+    return {size: block.rolling_hashes(every[: len(block.data) - size + 1], every[size:]) for size in sizes}
+
+
+def string_digests(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits for the ``length`` bytes from every position, scrambled token by token."""
+    tokens = token_hashes(block, length)
+    at = np.arange(len(block.data) - length + 1)
+    high, low = np.zeros(len(at), np.uint64), np.ones(len(at), np.uint64)
+    for k in range(0, length, TOKEN):
+        token = tokens[min(TOKEN, length - k)][at + k]
+        high, low = mix(high + token), mix(low ^ (token * np.uint64(0x9E3779B97F4A7C15)))
+    return high, low
+
+
 def repeated_suffixes(texts: pa.Array, length: int) -> list[np.ndarray]:
     """For each text, the positions whose next ``length`` bytes also start at another position of these texts.
 
@@ -117,8 +137,7 @@ def repeated_suffixes(texts: pa.Array, length: int) -> list[np.ndarray]:
     sizes = np.maximum(np.diff(offsets) - length + 1, 0)
     row = np.repeat(np.arange(len(texts)), sizes)
     start = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + offsets[row]
-    every = np.arange(len(data) + 1)
-    tokens = {size: block.range_hashes(every[: len(data) - size + 1], every[size:]) for size in {min(TOKEN, length), length % TOKEN} if size}
+    tokens = token_hashes(block, length)
     tied = np.zeros(len(start), dtype=np.int64)
     for at in range(0, length, TOKEN):
         token = tokens[min(TOKEN, length - at)][start + at]
@@ -188,6 +207,24 @@ def sorted_ranges(surroundings: DataFrame, length: int) -> DataFrame:
     return ordered.select("doc", "first", "leading", "bytes").mapInArrow(sort, schema)
 
 
+def told_apart(surroundings: DataFrame, length: int) -> DataFrame:
+    """The same surroundings with more ``leading`` text, to spread those of a common anchor over several tasks.
+
+    A string of ``length`` bytes holds, besides the anchor, half of the rest
+    either after it or before it; strings of the two sorts are separated.
+    """
+    size = max(length // ANCHOR_SHARE, 1)
+    half = (length - size) // 2
+    low, high = F.greatest(F.col("ahead") - half, F.lit(0)), F.octet_length("bytes") - length
+    top = F.least(high, F.col("ahead") - half - 1)
+    part = lambda start, n: F.substring(F.col("bytes"), start + 1, n)
+    side = lambda first, leading, text: F.struct(first.alias("first"), leading.alias("leading"), text.alias("bytes"))
+    after = side(F.col("first") + low, part(F.col("ahead"), F.lit(size + half)), part(low, F.octet_length("bytes")))
+    before = side(F.col("first"), part(F.col("ahead") - half, F.lit(size + half)), part(F.lit(0), top + length))
+    sides = F.array_compact(F.array(F.when(low <= high, after), F.when(top >= 0, before)))
+    return surroundings.select("doc", F.inline(sides))
+
+
 def compared_ranges(surroundings: DataFrame, length: int) -> DataFrame:
     """The same as :func:`sorted_ranges` for anchors in any number of surroundings, by digests of single strings."""
 
@@ -196,7 +233,7 @@ def compared_ranges(surroundings: DataFrame, length: int) -> DataFrame:
             for row in range(batch.num_rows):
                 data = np.frombuffer(batch["bytes"][row].as_buffer(), dtype=np.uint8)
                 at = np.arange(len(data) - length + 1)
-                high, low = TextBlock(0, data, np.array([0, len(data)])).range_digests(at, at + length)
+                high, low = string_digests(TextBlock(0, data, np.array([0, len(data)])), length)
                 ids = batch["doc"].take(pa.array(np.full(len(at), row)))
                 start = pa.array(at + batch["first"][row].as_py(), pa.int32())
                 yield pa.record_batch(
@@ -230,24 +267,25 @@ def repeated_ranges(docs: DataFrame, length: int = LENGTH, max_surroundings: int
         .groupBy("doc")
         .agg(F.collect_list("range").alias("ranges"))
     )
-    # Ids in a struct also match when they are null.
-    texts = docs.select(F.struct("doc").alias("id"), F.col("text").cast("binary").alias("text"))
-    opened = texts.join(unsure.select(F.struct("doc").alias("id"), "ranges").hint("shuffle_hash"), "id").select(
-        "id.doc", "text", F.explode("ranges").alias("range")
-    )
+    texts = docs.select("doc", F.col("text").cast("binary").alias("text"))
+    opened = texts.join(unsure.hint("shuffle_hash"), "doc").select("doc", "text", F.explode("ranges").alias("range"))
     bytes_from = lambda start, size: F.substring(F.col("text"), start + 1, size)
     surroundings = opened.select(
         "doc",
         F.col("range.first").alias("first"),
         F.col("range.m").alias("m"),
+        (F.col("range.anchor") - F.col("range.first")).alias("ahead"),
         bytes_from(F.col("range.anchor"), F.lit(max(length // ANCHOR_SHARE, 1))).alias("leading"),
         bytes_from(F.col("range.first"), F.col("range.last") - F.col("range.first") + length).alias("bytes"),
     ).checkpoint()
+    plain = surroundings.where(F.col("m") <= max_surroundings).select("doc", "first", "leading", "bytes")
+    split = told_apart(surroundings.where(F.col("m") > max_surroundings), length).withColumn("beside", F.xxhash64("leading"))
+    common = split.groupBy("beside").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_surroundings).select("beside", F.lit(True).alias("common"))
+    split = join_unique(split, common, "beside", spread_by=["doc", "first"], how="left")
     found = copied.select("doc", "first", "last").union(
-        sorted_ranges(surroundings.where(F.col("m") <= max_surroundings), length)
+        sorted_ranges(plain.unionByName(split.where("common IS NULL").select(*plain.columns)), length)
     )
-    crowded = surroundings.where(F.col("m") > max_surroundings)
-    return found.union(compared_ranges(crowded, length))
+    return found.union(compared_ranges(split.where("common"), length))
 
 
 def remove_repeats(
@@ -259,13 +297,13 @@ def remove_repeats(
     input.  Returns one row per input row: the id, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept``, the
     remaining bytes, which may begin or end inside a character.  A null text
-    is empty.  Ids must be unique: rows that repeat an id share their
-    removals, and exact repeats of a row are copies of each other.
+    is empty.  Different texts with one id, or without any, are documents of
+    their own; exact repeats of a row are copies of each other.
     """
-    texts = docs.select(F.col(id_column).alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
+    texts = docs.select(text_key(id_column, text_column).alias("doc"), F.coalesce(text_column, F.lit("")).alias("text"))
     starts = (
         repeated_ranges(texts, length, max_surroundings)
-        .groupBy(F.struct("doc").alias("id"))
+        .groupBy("doc")
         .agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("starts"))
     )
 
@@ -284,10 +322,10 @@ def remove_repeats(
         return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     cut.__annotations__ = {"texts": pa.Array, "starts": pa.Array, "return": pa.Array}
-    rows = texts.select(F.struct("doc").alias("id"), F.col("text").cast("binary").alias("text"))
-    joined = rows.join(starts.hint("shuffle_hash"), "id", "left")
+    rows = texts.select("doc", F.col("text").cast("binary").alias("text"))
+    joined = rows.join(starts.hint("shuffle_hash"), "doc", "left")
     done = joined.select(
-        "id.doc",
+        F.col("doc.id").alias("doc"),
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.arrow_udf(cut, "n_removed bigint, n_spans bigint, kept binary").asNondeterministic()("text", "starts").alias("cut"),
     )

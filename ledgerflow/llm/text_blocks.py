@@ -5,8 +5,10 @@ megabyte of neighbouring texts (one longer text makes its own block), and
 every step below works on a whole block with numpy, so cost per word does
 not depend on how the words are spread over documents.
 
-Strings are compared by a 64-bit polynomial hash over prefix sums: the
-hash of any byte range follows from two prefix values in constant time.
+Strings are compared by hashes.  Short ones use a 64-bit polynomial over
+prefix sums: the hash of any byte range follows from two prefix values in
+constant time.  Regular patterns of a thousand bytes and more can cancel out
+in such sums, so longer strings are hashed as a whole.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BLOCK_BYTES = 1 << 20
 
@@ -49,9 +52,11 @@ NOT_SPACES = ~SPACES
 #: Letters, digits and everything outside ASCII.
 WORD_CHARACTERS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
-_EXACT = mix(np.arange(1, 257, dtype=np.uint64))
-_CASELESS = _EXACT.copy()
-_CASELESS[0x41:0x5B] = _EXACT[0x61:0x7B]
+_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_SMALL = np.arange(256, dtype=np.uint8)
+_SMALL[0x41:0x5B] += 0x20
+#: Bytes of the longest string hashed by the polynomial alone.
+SHORT = 64
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -81,31 +86,52 @@ class TextBlock:
     def rows(self) -> int:
         return len(self.offsets) - 1
 
+    @cached_property
+    def folded(self) -> np.ndarray:
+        """The bytes as they are compared."""
+        return _SMALL[self.data] if self.caseless else self.data.copy()
+
     @cached_property
     def values(self) -> np.ndarray:
-        return (_CASELESS if self.caseless else _EXACT)[self.data]
+        return _VALUES[self.folded]
 
     def fold_accents(self) -> None:
         """Also treat the accented Latin capitals À to Þ as their small letters."""
         second = np.flatnonzero(self.data[:-1] == 0xC3) + 1
         letter = self.data[second]
         capital = (letter >= 0x80) & (letter <= 0x9E) & (letter != 0x97)
-        self.values[second[capital]] = _CASELESS[letter[capital] + 0x20]
+        self.folded[second[capital]] = letter[capital] + 0x20
 
     def fold_sharp_s(self) -> None:
         """Also treat ß as ss, which stands for it in capitals."""
         second = np.flatnonzero((self.data[:-1] == 0xC3) & (self.data[1:] == 0x9F)) + 1
-        self.values[second - 1] = self.values[second] = _CASELESS[ord("s")]
+        self.folded[second - 1] = self.folded[second] = ord("s")
 
-    def range_hashes(self, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
-        """Hash of ``data[start:end]`` for each pair; equal strings get equal hashes wherever they stand."""
+    def rolling_hashes(self, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
+        """Hash of ``data[start:end]`` for each pair in constant time, for strings of a few hundred bytes at most."""
         prefix = np.zeros(len(self.data) + 1, dtype=np.uint64)
         np.cumsum(self.values * _power_table(base, len(self.data)), out=prefix[1:])
         return mix((prefix[ends] - prefix[starts]) * _power_table(pow(base, -1, 1 << 64), len(self.data) + 1)[starts])
 
+    def _long(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[memoryview]]:
+        long = np.flatnonzero(ends - starts > SHORT)
+        whole = memoryview(np.ascontiguousarray(self.folded))
+        return long, [whole[s:e] for s, e in zip(starts[long].tolist(), ends[long].tolist(), strict=True)]
+
+    def range_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of ``data[start:end]`` for each pair; equal strings get equal hashes wherever they stand."""
+        hashes = self.rolling_hashes(starts, ends)
+        long, strings = self._long(starts, ends)
+        hashes[long] = np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64, len(long))
+        return hashes
+
     def range_digests(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """128 bits per range, for comparing strings over a whole corpus."""
-        return self.range_hashes(starts, ends), self.range_hashes(starts, ends, _SECOND_BASE)
+        high, low = self.rolling_hashes(starts, ends), self.rolling_hashes(starts, ends, _SECOND_BASE)
+        long, strings = self._long(starts, ends)
+        digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(string) for string in strings), dtype=np.uint64)
+        high[long], low[long] = digests[::2], digests[1::2]
+        return high, low
 
     @cached_property
     def code_points(self) -> np.ndarray:

@@ -216,17 +216,73 @@ def test_fingerprint_links_in_tight_and_oversized_groups(spark):
         assert _components(near, [(r.a, r.b) for r in links]) == _components(near, linked)
 
 
-def test_repeated_passages(spark):
-    passage = ". ".join(" ".join(_words(k, 14)).capitalize() for k in range(5)) + "."
-    rows = [(5, f"{_text(1, 20)}.\n{passage}\n{_text(2, 20)}"), (7, f"{_text(3, 9)}. {passage} {_text(4, 9)}"), (8, _text(5, 80)), (9, None), (10, "")]
-    found = passages.repeated_passages(_frame(spark, rows))
-    (row,) = found.collect()
-    assert (row.doc_id, row.kept_in) == (7, 5) and rows[1][1][row.start : row.end] in passage and row.n_words >= 56
-    left = {r.doc_id: r.text for r in passages.remove_passages(_frame(spark, rows), found).collect()}
-    assert left[7] == rows[1][1][: row.start] + rows[1][1][row.end :] and [left[i] for i in (5, 8, 9, 10)] == [rows[k][1] for k in (0, 2, 3, 4)]
+def test_passages_are_removed_except_where_they_stand_first(spark):
+    # Made up: documents of sentences, some of them shared.
+    pick = random.Random(11)
+    shared = [" ".join(_words(f"s{k}", 12)).capitalize() + "." for k in range(12)]
+    rows = []
+    for i in range(60):
+        sentences = [" ".join(_words(f"{i}-{k}", 9)).capitalize() + "." for k in range(6)]
+        for _ in range(i % 3):
+            at, k = pick.randrange(6), pick.randrange(9)
+            sentences[at:at] = shared[k : k + pick.randint(1, 4)]
+        rows.append((i % 50 if i % 7 else None, pick.choice([" ", "\n", "  "]).join(sentences)))
+    rows += [(100, None), (101, ""), (102, rows[5][1].upper())]
+
+    # Documents rank by id, then by the digest that tells rows with one id apart.
+    marks = {r.text: r.mark for r in spark.createDataFrame([(t,) for _, t in rows], "text string").select("text", F.xxhash64("text").alias("mark")).collect()}
+    first, want = {}, {}
+    for i, text in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, marks[r[1]])):
+        units = [(m.start(), m.end(), m[0].lower()) for m in re.finditer(r"[^.]*[^.\s][^.]*\.", text or "")]
+        units = [(s + len(u) - len(u.lstrip()), e, u.strip()) for s, e, u in units]
+        runs = []
+        for n, (start, end, unit) in enumerate(units):
+            keeper = first.setdefault(unit, (i, text, n))
+            if keeper != (i, text, n):
+                if runs and runs[-1][3] == n - 1:
+                    runs[-1][1:] = [end, runs[-1][2] + len(unit.split()), n, runs[-1][4]]
+                else:
+                    runs.append([start, end, len(unit.split()), n, keeper[0]])
+        gone = [(s, e, words, keeper) for s, e, words, _, keeper in runs if words >= 30]
+        kept, at = "", 0
+        for s, e, *_ in gone:
+            kept, at = kept + text[at:s], e
+        want[i, text] = (gone, text and kept + text[at:])
+    frame = _frame(spark, rows).withColumn("before", F.col("text"))
+    for r in passages.remove_passages(frame).collect():
+        assert ([tuple(p) for p in r.passages], r.text) == want[r.doc_id, r.before]
+    changed = passages.remove_passages(frame, changed_only=True).collect()
+    assert len(changed) == sum(bool(gone) for gone, _ in want.values()) > 10
+
+
+def test_texts_with_one_id_or_none_keep_their_own_lines_and_bytes(spark):
+    # Made up: a line and a passage that many documents share, beside texts that nobody else has.
+    line, passage = "shared line " * 5, ". ".join(" ".join(_words(k, 14)) for k in range(9)) + "."
+    own = [". ".join(" ".join(_words(f"own{k}{j}", 12)) for j in range(9)) + "." for k in range(4)]
+    rows = [(i, f"{line}\n{passage}") for i in range(10, 16)] + [(None, f"{line}\n{passage}"), (None, own[0]), (None, own[1]), (10, own[2]), (15, own[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    for kept in (line_dedup.drop_common_lines(docs).select("text"), passages.remove_passages(docs).select("text"),
+                 substrings.remove_repeats(docs).select(F.col("kept").cast("string").alias("text"))):
+        assert set(own) <= {r.text for r in kept.collect()}
+
+
+def test_regular_patterns_do_not_share_a_digest(spark):
+    # In sums modulo a power of two, this sequence and its complement are equal.
+    pattern = "".join("ab"[n.bit_count() % 2] for n in range(4096))
+    other = pattern.translate(str.maketrans("ab", "ba"))
+    rows = [(i, pattern if i % 2 else other) for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [r.n_dropped for r in line_dedup.drop_common_lines(docs, min_documents=4).collect()] == [0] * 6
+    import pyarrow as pa
+
+    from ledgerflow.llm.text_blocks import text_blocks
+
+    (block,) = text_blocks(pa.array([pattern, other, pattern]))
+    for hashes in (block.range_hashes(block.offsets[:-1], block.offsets[1:]), *block.range_digests(block.offsets[:-1], block.offsets[1:])):
+        assert hashes[0] == hashes[2] != hashes[1]
 
 
-@pytest.mark.parametrize("length, crowd", [(400, 20_000), (60, 20_000), (60, 1)])
+@pytest.mark.parametrize("length, crowd", [(400, 2_000), (60, 2_000), (60, 3), (60, 1)])
 def test_repeated_bytes(spark, texts, length, crowd):
     data = {i: (t or "").encode() for i, t in texts}
     seen = Counter(d[k : k + length] for d in data.values() for k in range(len(d) - length + 1))
@@ -303,7 +359,7 @@ def test_empty_tables(spark):
     results = [
         line_dedup.drop_common_lines(docs), quality.apply_rules(docs, quality.train(docs, labels)), licenses.scan_licenses(docs),
         toxicity.score_texts(docs, toxicity.train(docs, labels)), decontamination.find_items(docs, benchmark), simhash.near_duplicates(docs),
-        passages.repeated_passages(docs), substrings.remove_repeats(docs), mixing.mix_sources(sizes, mixing.cycling_weights(sizes, (1,))),
+        passages.remove_passages(docs), substrings.remove_repeats(docs), mixing.mix_sources(sizes, mixing.cycling_weights(sizes, (1,))),
         chat.read_back(chat.format_conversations(spark.createDataFrame([], "conv_id int, turn int, role string, text string"))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
