@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +26,10 @@ WINDOW = 5
 MIN_SHARE = 0.8
 #: Windows that are mostly placeholders say nothing about the source of a text.
 MIN_PLAIN_WORDS = 3
-#: Benchmark windows broadcast at a time; a larger benchmark is joined in several passes.
+#: Most benchmark windows that are broadcast to be joined; more are joined by a shuffle.
 BROADCAST_WINDOWS = 500_000
+#: Bits of the table that tells which windows may be in the benchmark: 16 MB, whatever the benchmark's size.
+TABLE_BITS = 27
 
 UNITS = (
     "mm cm m km inch inches foot feet yard yards mile miles mg g kg ounce ounces pound pounds ton tons ml l liter liters "
@@ -87,13 +89,26 @@ def _placeholders(words: np.ndarray, first: np.ndarray) -> np.ndarray:
     return filled[first + WINDOW] - filled[first]
 
 
-def template_windows(texts: DataFrame, id_column: str, text_column: str, items: bool = False) -> DataFrame:
+def window_table(windows: DataFrame) -> np.ndarray:
+    """A table of bits, set where the top bits of some ``template`` point."""
+    place = F.shiftrightunsigned("template", 64 - TABLE_BITS)
+    cells = windows.groupBy(F.shiftright(place, 6).alias("cell")).agg(F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(template, {64 - TABLE_BITS}) & 63))")).alias("bits"))
+    table = np.zeros(1 << (TABLE_BITS - 6), dtype=np.uint64)
+    rows = cells.toPandas()
+    table[rows["cell"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64).view(np.uint64)
+    return table
+
+
+def template_windows(
+    texts: DataFrame, id_column: str, text_column: str, items: bool = False, wanted: np.ndarray | None = None
+) -> DataFrame:
     """Every window as ``id, at, template, slots``, once for each of its forms that differ.
 
     The forms are plain words, the template and the loose template.  ``slots``
     packs 32 bits of the first and the last word.  With ``items``, it is zero
     where those are plain words, and windows that are mostly placeholders are
-    left out unless the text has no others.
+    left out unless the text has no others.  With ``wanted``, a
+    :func:`window_table`, only windows that may be in it are returned.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,6 +134,10 @@ def template_windows(texts: DataFrame, id_column: str, text_column: str, items:
                     before = hashed
                 hashed = np.concatenate([form[chosen] for form, chosen in forms])
                 first, row = (np.concatenate([each[chosen] for _, chosen in forms]) for each in (first, row))
+                if wanted is not None:
+                    place = hashed >> np.uint64(64 - TABLE_BITS)
+                    known = np.flatnonzero(wanted[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1))
+                    hashed, first, row = hashed[known], first[known], row[known]
                 slots = value[first] << np.uint64(32) | value[first + WINDOW - 1]
                 yield pa.record_batch(
                     [
@@ -167,13 +186,8 @@ def find_items(
         .checkpoint()
     )
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
-    passes = max(1, -(-items.count() // broadcast_windows))
-    words = template_windows(docs, id_column, text_column)
-    found = None
-    for number in range(passes):
-        part = items.where(F.pmod(F.xxhash64("template"), F.lit(passes)) == number) if passes > 1 else items
-        matched = words.join(F.broadcast(part), "template")
-        found = matched if found is None else found.unionByName(matched)
+    words = template_windows(docs, id_column, text_column, wanted=window_table(items))
+    found = words.join(F.broadcast(items) if items.count() <= broadcast_windows else items, "template")
 
     half = lambda packed, high: F.shiftrightunsigned(packed, 32) if high else F.col(packed).bitwiseAND(F.lit(0xFFFFFFFF))
     pair = lambda high: F.struct(half("item_slots", high).alias("was"), half("slots", high).alias("now"))
@@ -183,22 +197,32 @@ def find_items(
         F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"),
         F.min("at").alias("first_word"),
     )
-    held = places.groupBy("id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("matched")))).alias("covered"),
-        F.max_by("slots", F.struct(F.size("matched"), -F.col("diagonal"))).alias("slots"),
-        F.max_by("first_word", F.struct(F.size("matched"), -F.col("diagonal"))).alias("first_word"),
+    # An added or missing word moves the rest of the item to another diagonal.  Starting with the longest match,
+    # each diagonal counts that adds windows and fills the slots as those before it did.
+    alignment = F.struct(F.size("matched").alias("size"), (-F.col("diagonal")).alias("order"), "matched", "slots", "first_word")
+    ordered = places.groupBy("id", "item_id").agg(F.sort_array(F.collect_list(alignment), asc=False).alias("found"))
+    originals = lambda slots: F.size(F.array_distinct(F.transform(slots, lambda slot: slot["was"])))
+
+    def join_in(held: Column, more: Column) -> Column:
+        matched, slots = F.array_union(held["matched"], more["matched"]), F.array_union(held["slots"], more["slots"])
+        fits = (F.size(matched) > F.size(held["matched"])) & (F.size(slots) == originals(slots))
+        return F.when(fits, F.struct(matched.alias("matched"), slots.alias("slots"))).otherwise(held)
+
+    empty = lambda name: F.filter(F.col("found")[0][name], lambda _: F.lit(False)).alias(name)
+    held = ordered.select(
+        "id", "item_id", F.col("found")[0]["first_word"].alias("first_word"),
+        F.aggregate("found", F.struct(empty("matched"), empty("slots")), join_in).alias("held"),
     )
-    originals = F.size(F.array_distinct(F.transform("slots", lambda slot: slot["was"])))
     return (
         held.join(sizes, "item_id")
-        .withColumn("share", F.col("covered") / F.col("n_windows"))
-        .where((F.col("share") >= min_share) & (F.size("slots") == originals))
+        .withColumn("share", F.size("held.matched") / F.col("n_windows"))
+        .where(F.col("share") >= min_share)
         .select(
             F.col("id").alias(id_column),
             "item_id",
             "share",
-            originals.alias("n_slots"),
-            F.size(F.filter("slots", lambda slot: slot["was"] != slot["now"])).alias("n_changed"),
+            F.size("held.slots").alias("n_slots"),
+            F.size(F.filter("held.slots", lambda slot: slot["was"] != slot["now"])).alias("n_changed"),
             "first_word",
         )
     )

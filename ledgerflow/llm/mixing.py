@@ -19,6 +19,8 @@ from ledgerflow.sources.tables import read_table
 
 BLOCK_WORDS = 64
 SHARD_WORDS = 1 << 20
+#: Shards of a source that share out blocks among themselves.
+GROUP_SHARDS = 1 << 10
 
 
 def word_count(text: Column) -> Column:
@@ -84,6 +86,7 @@ def mix_sources(
     seed: int = 0,
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
+    group_shards: int = GROUP_SHARDS,
 ) -> DataFrame:
     """Decide how many words of each document the mix takes.
 
@@ -117,8 +120,13 @@ def mix_sources(
     placed = join_unique(sizes, quotas, "source", spread_by=["doc_id"]).withColumn(
         "shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), n_shards)
     )
+    # A very large source has millions of shards: groups of them get their blocks first.
     shards = placed.groupBy("source", "shard", "source_blocks").agg(F.sum("size").alias("shard_size"))
-    shard_quotas = apportion(shards, "shard_size", "source_blocks", "blocks", ["shard"], within=["source"]).select(
+    shards = shards.withColumn("group", F.floor(F.col("shard") / group_shards))
+    groups = shards.groupBy("source", "group", "source_blocks").agg(F.sum("shard_size").alias("group_size"))
+    group_quotas = apportion(groups, "group_size", "source_blocks", "group_blocks", ["group"], within=["source"])
+    shards = shards.join(group_quotas.select("source", "group", "group_blocks"), ["source", "group"])
+    shard_quotas = apportion(shards, "shard_size", "group_blocks", "blocks", ["shard"], within=["source", "group"]).select(
         "source", "shard", "shard_size", F.least(F.col("blocks") * block_words, F.col("shard_size") * max_repeats).alias("goal")
     )
 

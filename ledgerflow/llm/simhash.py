@@ -220,14 +220,14 @@ def link_fingerprints(
 def link_through_neighbours(nodes: DataFrame, distance: int) -> DataFrame:
     """Links for fingerprints too crowded to compare: linear in their number, whatever their distances.
 
-    Two fingerprints within ``distance`` share a value within half of it from
-    both; all that share a value link to the smallest.  For an odd distance,
-    such values can also join pairs one bit further apart, so it must be even.
+    Two fingerprints are within ``distance`` if some value is within half of
+    it (rounded down) from one and within the rest from the other.  The
+    smallest fingerprint that is so near to a value links to all others
+    around it.
     """
-    if distance % 2:
-        raise ValueError("crowded fingerprints can only be linked at an even distance")
-    around = _keys(nodes, [Part(tuple(range(BITS)), distance // 2)]).select("key", "node")
-    smallest = around.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    around = _keys(nodes, [Part(tuple(range(BITS)), (distance + 1) // 2)]).select("key", "node")
+    near = F.bit_count(F.col("key").bitwiseXOR(F.col("node"))) <= distance // 2
+    smallest = around.groupBy("key").agg(F.min(F.when(near, F.col("node"))).alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1 AND a IS NOT NULL")
     return join_unique(around, smallest, "key", spread_by=["node"]).where("a != node").select("a", F.col("node").alias("b")).distinct()
 
 

@@ -20,8 +20,8 @@ from ledgerflow.llm.text_blocks import SPACES, TextBlock, text_blocks
 from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.tables import read_table
 
-SIZES = (4, 5, 6)
-BUCKET_BITS = 18
+SIZES = (5, 6, 7)
+BUCKET_BITS = 20
 BUCKETS = 1 << BUCKET_BITS
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -103,7 +103,7 @@ def document_counts(sample: DataFrame) -> DataFrame:
 
 
 def fit_logistic(
-    row: np.ndarray, feature: np.ndarray, scale: np.ndarray, toxic: np.ndarray, penalty: float = 1e-4, steps: int = 500
+    row: np.ndarray, feature: np.ndarray, scale: np.ndarray, toxic: np.ndarray, penalty: float = 3e-4, steps: int = 500
 ) -> tuple[np.ndarray, float]:
     """Logistic regression on present features scaled by ``scale``; returns weights for unscaled features and a bias."""
     size = len(scale)
@@ -124,7 +124,7 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_labelled: int = 16_000,
-    n_features: int = 4_000,
+    n_features: int = 1_000,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> Classifier:

@@ -155,6 +155,12 @@ def test_benchmark_items_with_changed_values(spark):
             (4, "A train with 7 wagons leaves for Paris at 95 km an hour and 9 guards ride along until it stops in Rome"), (5, None), (6, _text(3, 99))]
     got = {(r.doc_id, r.item_id): r.n_changed for r in decontamination.find_items(_frame(spark, rows), benchmark).collect()}
     assert got == {(1, 1): 0, (2, 1): 3, (3, 1): 0}
+    # With a word added half way, each half is a match of its own, and both must agree.
+    long = "a train with {0} wagons leaves for the old town at noon and rolls along the river until it {1} stops at the last bridge where {2} guards who have waited there since dawn climb down and walk home"
+    benchmark2 = spark.createDataFrame([(1, long.format(12, "", 12).replace("  ", " "))], "item_id int, text string")
+    added = [(1, long.format(12, "soon", 12)), (2, long.format(7, "soon", 7)), (3, long.format(7, "soon", 9))]
+    found = decontamination.find_items(_frame(spark, added), benchmark2).collect()
+    assert {(r.doc_id, r.n_changed) for r in found} == {(1, 0), (2, 1)}
     several = decontamination.find_items(_frame(spark, rows), benchmark, broadcast_windows=4).collect()
     assert {(r.doc_id, r.item_id) for r in several} == set(got)
 
@@ -312,7 +318,7 @@ def test_mix_meets_its_targets(spark):
     sizes = spark.createDataFrame(rows, "doc_id long, source string, size long")
     weights = mixing.cycling_weights(sizes, (3, 1, 2))
     assert {r.source: r.weight for r in weights.collect()} == {"a": 3, "b": 1, "c": 2, "empty": 3, None: 1}
-    mix = mixing.mix_sources(sizes, weights, shard_words=5000)
+    mix = mixing.mix_sources(sizes, weights, shard_words=5000, group_shards=2)
     got = mix.collect()
     assert len(got) == len(rows) and all(0 <= r.taken <= 2 * r.size for r in got)
     per_source = defaultdict(int)
@@ -320,7 +326,7 @@ def test_mix_meets_its_targets(spark):
         per_source[r.source_size, r.target] += r.taken
     assert all(abs(taken - target) <= 0.01 * target + 64 for (_, target), taken in per_source.items())
     assert abs(sum(t for _, t in per_source) - 1.5 * sum(r[2] or 0 for r in rows)) < 1
-    assert sorted(got) == sorted(mixing.mix_sources(sizes.repartition(7), weights, shard_words=5000).collect())
+    assert sorted(got) == sorted(mixing.mix_sources(sizes.repartition(7), weights, shard_words=5000, group_shards=2).collect())
 
 
 def test_chat_round_trip(spark):
@@ -351,6 +357,21 @@ def test_digests_cover_the_training_examples(spark, monkeypatch):
     assert {r.conv_id: (r.n_examples, r.loss_chars) for r in chat.read_back(formatted).collect()} == {1: (1, 6), 2: (0, 0), None: (1, 3)}
 
 
+@pytest.mark.parametrize("distance", [3, 4])
+def test_crowded_fingerprints_link_like_few(spark, distance):
+    pick = random.Random(distance)
+    centres = [pick.getrandbits(63) for _ in range(12)]
+    flip = lambda value, n: value ^ sum(1 << b for b in pick.sample(range(63), n))
+    nodes = sorted({flip(c, pick.randint(0, 3)) for c in centres for _ in range(8)} | set(centres))
+    frame = spark.createDataFrame([(n,) for n in nodes], "node long")
+    groups = []
+    for max_bucket in (1000, 2):
+        links = [(r.a, r.b) for r in simhash.link_fingerprints(frame, distance, max_bucket).collect()]
+        groups.append(_components(nodes, links))
+    near = [(a, b) for a in nodes for b in nodes if a < b and (a ^ b).bit_count() <= distance]
+    assert groups[0] == groups[1] == _components(nodes, near)
+
+
 def test_empty_tables(spark):
     docs = _frame(spark, []).limit(0)
     benchmark = spark.createDataFrame([], "item_id int, text string")
