@@ -95,3 +95,7 @@ def case_activity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_accounts_by_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accounts.rank_accounts_by_cases(Tables(spark, tables_dir).crm_cases)
+
+
+def case_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accounts.case_bursts(Tables(spark, tables_dir).crm_cases)

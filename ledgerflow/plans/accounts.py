@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import trim_spaces
@@ -173,6 +173,25 @@ def rank_accounts_by_cases(cases: DataFrame) -> DataFrame:
     return ranked.select("account_id", "cases", F.col("position").cast("int"))
 
 
+def case_bursts(cases: DataFrame, gap_days: int = 14, min_cases: int = 3) -> DataFrame:
+    """Runs of at least ``min_cases`` cases of an account with at most ``gap_days`` from one to the next.
+
+    Cases of one day always belong together, so each account is reduced to a
+    row per day before its days are put in order.
+    """
+    if gap_days < 1:
+        raise ValueError("gap_days must be at least 1")
+    days = cases.where(F.col("account_id").isNotNull()).groupBy("account_id", F.to_date("created_date").alias("day")).agg(
+        F.min("created_date").alias("first"), F.max("created_date").alias("last"), F.count(F.lit(1)).alias("cases")
+    )
+    in_order = Window.partitionBy("account_id").orderBy("day")
+    apart = F.col("first") > F.lag("last").over(in_order) + F.make_dt_interval(F.lit(gap_days))
+    bursts = days.withColumn("apart", F.coalesce(apart, F.lit(False)).cast("int")).withColumn("burst", F.sum("apart").over(in_order))
+    return bursts.groupBy("account_id", "burst").agg(
+        F.min("first").alias("started_at"), F.max("last").alias("ended_at"), F.sum("cases").alias("cases")
+    ).where(F.col("cases") >= min_cases).drop("burst")
+
+
 # Reference SQL (DuckDB) for the tests, with the run date 2024-07-15.
 
 ACCOUNT_FEATURES_SQL = """
@@ -263,3 +282,11 @@ RANK_ACCOUNTS_BY_CASES_SQL = """
 SELECT account_id, count(*) AS cases, CAST(row_number() OVER (ORDER BY count(*) DESC, account_id) AS INTEGER) AS position
 FROM crm_cases WHERE account_id IS NOT NULL GROUP BY 1
 """
+
+CASE_BURSTS_SQL = """
+WITH g AS (SELECT *, coalesce(created_date > lag(created_date) OVER w + INTERVAL 14 DAY, false) AS apart
+           FROM crm_cases WHERE account_id IS NOT NULL WINDOW w AS (PARTITION BY account_id ORDER BY created_date)),
+b AS (SELECT *, sum(apart::INT) OVER (PARTITION BY account_id ORDER BY created_date) AS burst FROM g)
+SELECT account_id, min(created_date) AS started_at, max(created_date) AS ended_at, count(*) AS cases
+FROM b GROUP BY account_id, burst HAVING count(*) >= 3
+"""
