@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.row_keys import text_key
-from ledgerflow.llm.skew import join_unique
+from ledgerflow.llm.skew import join_counted
 from ledgerflow.llm.text_blocks import NOT_SPACES, SPACES, TextBlock, byte_set, text_blocks
+from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.tables import read_table
 
 MIN_WORDS = 30
@@ -89,15 +90,16 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     ``n_words``, and ``kept_in``, the document that keeps the passage's first
     unit.  Documents rank by ``doc``, units by place.
     """
+    checkpoint_dir(docs.sparkSession)
     units = hashed_units(docs)
     first = (
         units.groupBy("digest")
-        .agg(F.min(F.struct("doc", "at")).alias("first"), F.max(F.struct("doc", "at")).alias("last"))
-        .where("first != last")
-        .select("digest", "first")
+        .agg(F.min(F.struct("doc", "at")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1")
+        .checkpoint()
     )
     repeats = (
-        join_unique(units, first, "digest", spread_by=["doc", "at"])
+        join_counted(units, first, "digest", spread_by=["doc", "at"])
         .where(F.struct("doc", "at") != F.col("first"))
         .select("doc", "at", "start", "end", "words", F.col("first.doc").alias("kept_in"))
         .distinct()

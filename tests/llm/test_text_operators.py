@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import chat, components, decontamination, licenses, line_dedup, mixing, passages, quality, simhash, substrings, toxicity
+from ledgerflow.llm import chat, components, decontamination, licenses, line_dedup, mixing, passages, quality, simhash, skew, substrings, toxicity
 
 SYLLABLES = "ba ko ri tu le mo sa ne di fu".split()
 #: Columns with names that operators use themselves.
@@ -384,3 +384,12 @@ def test_empty_tables(spark):
         chat.read_back(chat.format_conversations(spark.createDataFrame([], "conv_id int, turn int, role string, text string"))),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_only_the_commonest_keys_are_spread_and_no_row_is_lost(spark):
+    rows = [(key, at) for key, times in [(1, 40), (2, 7), (3, 7), (4, 7), (5, 1), (None, 3)] for at in range(times)]
+    frame = spark.createDataFrame(rows, "key int, at int").repartition(4)
+    table = frame.groupBy("key").count().withColumnRenamed("count", "n").where("n > 1").selectExpr("key", "n", "key * 10 AS value")
+    for hot_keys in (1, 2, 100):
+        got = skew.join_counted(frame, table, "key", ["at"], hot_keys=hot_keys).select("key", "at", "value").collect()
+        assert sorted(map(tuple, got)) == [(key, at, key * 10) for key, at in rows if key and key != 5]
