@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,22 +155,22 @@ class IsolationForest:
             total += length[node]
         return 2.0 ** (-total / len(self.column) / max(float(_mean_path(self.sample)), 1e-9))
 
-    def calibrate(self, scores: np.ndarray, good: np.ndarray, max_good_rejected: float) -> None:
+    def calibrate(self, scores: np.ndarray, good: np.ndarray, bad: np.ndarray, max_good_rejected: float) -> None:
         """Set the threshold that tells good rows from bad ones best.
 
-        Among all thresholds that reject at most ``max_good_rejected`` of the
-        good rows, take the one with the greatest difference between the bad
-        and the good share rejected; without bad rows, nothing is rejected.
+        ``good`` and ``bad`` are the numbers of such rows with each of the
+        ``scores``.  Among all thresholds that reject at most
+        ``max_good_rejected`` of the good rows, take the one with the greatest
+        difference between the bad and the good share rejected; without bad
+        rows, nothing is rejected.
         """
         self.threshold = 1.0
-        if good.all() or not good.any():
+        if not good.sum() or not bad.sum():
             return
-        levels = np.unique(scores)
-        levels = np.append((levels[1:] + levels[:-1]) / 2, 1.0)
-        bad_rejected = 1 - np.searchsorted(np.sort(scores[~good]), levels, side="right") / (~good).sum()
-        good_rejected = 1 - np.searchsorted(np.sort(scores[good]), levels, side="right") / good.sum()
+        levels, at = np.unique(scores, return_inverse=True)
+        bad_rejected, good_rejected = (1 - np.cumsum(np.bincount(at, weights=n)) / n.sum() for n in (bad, good))
         gain = np.where(good_rejected <= max_good_rejected, bad_rejected - good_rejected, -1)
-        self.threshold = float(levels[np.argmax(gain)])
+        self.threshold = float(np.append((levels[1:] + levels[:-1]) / 2, 1.0)[np.argmax(gain)])
 
 
 def assess(forest: IsolationForest | None = None):
@@ -186,46 +187,57 @@ def assess(forest: IsolationForest | None = None):
     return F.arrow_udf(run, fields).asNondeterministic()
 
 
+def score_counts(forest: IsolationForest):
+    """A column function from a struct of ``COUNTS`` to the anomaly score."""
+
+    def run(counts: pa.Array) -> pa.Array:
+        table = pd.DataFrame({name: counts.field(name).to_numpy(zero_copy_only=False) for name in COUNTS})
+        return pa.array(forest.score(features(table)))
+
+    run.__annotations__ = {"counts": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "double")
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_labelled: int = 20_000,
     max_good_rejected: float = 0.005,
     id_column: str = "doc_id",
     text_column: str = "text",
+    trees: int = 100,
+    sample: int = 256,
 ) -> IsolationForest | None:
-    """Grow the forest on labelled documents and calibrate its threshold on them.
+    """Grow the forest on labelled documents and calibrate its threshold on all of them.
 
     ``labels`` has the id column and ``quality`` (1 good, 0 bad; null rows are
-    ignored, and the lowest of several labels counts).  At most
-    ``max_labelled`` documents are read, chosen by a hash of their id, so the
-    model costs the same whatever the corpus.  Without labelled documents
-    there is no model.
+    ignored, and the lowest of several labels counts).  The trees draw their
+    rows from all labelled documents, in the order of a hash.  The threshold
+    weighs the score of every one, to five decimals, so that Spark can count
+    them.  Without labelled documents there is no model.
     """
-    chosen = (
+    labelled = (
         labels.where(F.col("quality").isNotNull() & F.col(id_column).isNotNull())
-        .groupBy(F.col(id_column).alias("labelled"))
-        .agg(F.min("quality").alias("good"))
-        .orderBy(F.xxhash64("labelled"), "labelled")
-        .limit(max_labelled)
-    )
-    rows = (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-        .join(F.broadcast(chosen), F.col("id") == F.col("labelled"))
-        .select("id", "good", assess()("text").alias("counts"))
-        .select("id", "good", "counts.*")
-        .toPandas()
-        .sort_values(["id", *COUNTS], ignore_index=True)
+        .groupBy(F.col(id_column).alias("id"))
+        .agg((F.min("quality") == 1).alias("good"))
     )
-    if not len(rows):
-        return None
+    # Texts are counted before the join, so that only numbers are shuffled.
+    counted = docs.select(F.col(id_column).alias("id"), assess()(F.col(text_column)).alias("counts"))
     # Documents that fail the plain limits never reach the forest.
-    passing = ~base_failed(rows["n_words"], rows["n_repeat_words"]).to_numpy()
-    table, good = features(rows)[passing], (rows["good"].to_numpy() == 1)[passing]
-    if not len(table):
-        return None
-    forest = IsolationForest.fit(table, good)
-    forest.calibrate(forest.score(table), good, max_good_rejected)
+    passing = counted.join(labelled, "id").where(~base_failed(F.col("counts.n_words"), F.col("counts.n_repeat_words")))
+    passing = passing.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        order = [F.xxhash64("id"), F.col("id"), F.col("counts")]
+        drawn = [passing.where(F.col("good") == good).orderBy(*order).limit(trees * sample) for good in (True, False)]
+        rows = drawn[0].unionByName(drawn[1]).select("id", "good", "counts.*").toPandas().sort_values(["id", *COUNTS], ignore_index=True)
+        if not len(rows):
+            return None
+        forest = IsolationForest.fit(features(rows), rows["good"].to_numpy(bool), trees, sample)
+        scores = passing.select("good", F.round(score_counts(forest)("counts"), 5).alias("score")).groupBy("score").agg(
+            F.count_if("good").alias("n_good"), F.count_if(~F.col("good")).alias("n_bad")
+        ).toPandas()
+        forest.calibrate(scores["score"].to_numpy(), scores["n_good"].to_numpy(), scores["n_bad"].to_numpy(), max_good_rejected)
+    finally:
+        passing.unpersist()
     return forest
 
 

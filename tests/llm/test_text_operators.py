@@ -99,6 +99,16 @@ def test_quality_forest_rejects_junk(spark):
     assert quality.apply_rules(docs, None).where("kept").count() == 220
 
 
+def test_quality_threshold_weighs_every_labelled_text(spark, monkeypatch):
+    # Made up: junk has symbols after every word.
+    texts = [(i, _text(i, 80)) for i in range(60)] + [(100 + i, "%%% ".join(_words(i, 80))) for i in range(30)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in texts], "doc_id long, quality int")
+    seen = []
+    monkeypatch.setattr(quality.IsolationForest, "calibrate", lambda self, scores, good, bad, most: seen.append((good.sum(), bad.sum())))
+    quality.train(_frame(spark, texts), labels, trees=2, sample=8)
+    assert seen == [(60, 30)]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made up: a nonsense word stem stands for abuse.
     def text(i):
