@@ -62,3 +62,9 @@ def test_thresholds_truncate_and_compare_strictly(spark):
     groups = spark.createDataFrame([(True, "A", "G1")], "corporate boolean, dn_numb string, grouping string")
     got = {r.derived_division: (r.breadth, r.depth) for r in scoring.score_thresholds(revenue, groups, thresholds).collect()}
     assert got == {"BID": (1, 1), "ASD": (0, 0)}
+
+
+def test_lines_are_summed_before_they_meet_accounts(spark, small_dir):
+    # A semi-join would sink below the sums and gather all lines of one customer in one task.
+    for job in (jobs.monthly_division_revenue, jobs.rolling_revenue_history, jobs.trailing_revenue):
+        assert "LeftSemi" not in job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
