@@ -135,3 +135,15 @@ def test_scan_reports_broken_files(spark, tmp_path):
     paged = scan_documents(spark, str(tmp_path), extract=lambda data: data.decode().split("\x0c")).collect()
     assert sorted((r.page, r.text) for r in paged if r.path.endswith("b.txt")) == [(1, "one\n"), (2, "two\n")]
     assert sum(r.error is not None for r in paged) == 1
+
+
+def test_many_small_files_share_a_task(spark, tmp_path):
+    for i in range(100):
+        (tmp_path / f"{i}.txt").write_text(f"text {i}")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        tasks = scan_documents(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(row["count"] for row in tasks) == 100 and len(tasks) <= 10
