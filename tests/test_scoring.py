@@ -2,8 +2,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.jobs import scoring as jobs
+from ledgerflow.operators.windows import rolling_month_sum
 from ledgerflow.plans import scoring
 from tests.duckdb_check import assert_same_rows, duckdb_result
 
@@ -68,3 +70,12 @@ def test_lines_are_summed_before_they_meet_accounts(spark, small_dir):
     # A semi-join would sink below the sums and gather all lines of one customer in one task.
     for job in (jobs.monthly_division_revenue, jobs.rolling_revenue_history, jobs.trailing_revenue):
         assert "LeftSemi" not in job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_rolling_sums_use_every_shuffle_partition(spark):
+    rows = spark.range(200).selectExpr("id AS account", "DATE '2024-01-01' AS month", "1L AS revenue")
+    january = 2024 * 12
+    sums = rolling_month_sum(rows, ["account"], "month", "revenue", january, january)
+    tasks = sums.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(row["count"] for row in tasks) == 200
