load_all_fiscal_months: shuffle invoice lines once instead of three times

Symptom: the first load of all months shuffled 508 MB for 90 MB of tables (1.8 million billing lines).
Evidence: by stage, the lines were shuffled to drop repeated deliveries (156 MB), to sum invoices (139 MB) and to gather months for the write (126 MB), with a copy written in between.
Fix: lines are ordered by day and customer once, which serves all three; the invoice key holds the customer number once instead of four times; products are read from the lines as delivered.
Effect: at 1 GB of input CPU 1091 -> 840 s, shuffle 4.94 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.43 GB, longest task 17 -> 7 s, peak JVM execution memory of a task 503 -> 336 MB; at 6 GB of input CPU 3998 -> 2963 s, shuffle 28.21 -> 12.60 GB, spill 6.43 -> 0.00 GB, read 9.11 -> 8.55 GB, longest task 31 -> 10 s, peak JVM execution memory of a task 906 -> 570 MB; with hot keys, at 1 GB of input CPU 948 -> 1154 s, shuffle 4.88 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 1.42 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 503 -> 336 MB.

@@ -188,23 +188,25 @@ def load_all_fiscal_months(
     span = staging.LoadMonth(last, last // 100, days.lo, days.hi)
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        # Rebalancing gives each month few files and still splits large months over several tasks.
-        (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*by).parquet(f"{output}/{name}"))
+        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(f"{output}/{name}")
         return spark.read.schema(df.schema).parquet(f"{output}/{name}").where(F.col(*by).between(first, last))
 
-    lines = staging.with_fiscal_month(staging.month_invoice_lines(t.billing_lines, span), "ar_date", calendar)
-    lines = materialize(lines, scratch_path(spark, "history-lines"))
+    def gathered(df: DataFrame) -> DataFrame:
+        # Rebalancing gives each month few files and still splits large months over several tasks.
+        return df.hint("rebalance", *by)
+
+    # Products are the same however often a line was delivered.
+    delivered = staging.with_fiscal_month(staging.delivered_invoice_lines(t.billing_lines, span), "ar_date", calendar)
     rows = staging.with_fiscal_month(staging.month_authorizations(t.authorizations, span), "period_end_dt", calendar)
     rows = materialize(rows, scratch_path(spark, "history-authorizations"))
     all_keys, new_keys = _append_keys(rows, t.account_keys, f"{output}/account_keys_added")
 
     audit = staging.audit_by_month(
         calendar.select(*by).distinct(),
-        write(staging.stage_invoices(lines, t.business_units, as_of, by=by), "stage_invoices"),
-        write(staging.stage_invoice_products(lines, as_of, by=by), "stage_invoice_products"),
+        write(staging.invoice_history(t.billing_lines, t.business_units, calendar, span, as_of), "stage_invoices"),
+        write(gathered(staging.stage_invoice_products(delivered, as_of, by=by)), "stage_invoice_products"),
         new_keys,
-        write(staging.stage_orders(rows, all_keys, t.business_units, by=by), "stage_orders"),
-        write(staging.stage_order_products(rows, by=by), "stage_order_products"),
+        write(gathered(staging.stage_orders(rows, all_keys, t.business_units, by=by)), "stage_orders"),
+        write(gathered(staging.stage_order_products(rows, by=by)), "stage_order_products"),
     )
     return materialize(audit, f"{output}/history_audit")

@@ -1,4 +1,6 @@
 import datetime as dt
+import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from ledgerflow.jobs import billing as billing_jobs
 from ledgerflow.jobs import customers as customer_jobs
 from ledgerflow.jobs import staging as staging_jobs
 from ledgerflow.plans import billing, customers, staging
+from ledgerflow.sources.tables import SCHEMAS, Tables
 from tests.duckdb_check import assert_same_rows
 
 CASES = [
@@ -126,3 +129,35 @@ def test_upsert_into_master_is_idempotent(spark, sf_dir, tmp_path):
     first = sorted(map(tuple, customer_jobs.upsert_customer_master(spark, sf_dir, master=master).collect()))
     second = sorted(map(tuple, customer_jobs.upsert_customer_master(spark, sf_dir, master=master).collect()))
     assert first == second and len(first) == len({r[0] for r in first})
+
+
+def test_invoice_history_shuffles_its_lines_once(spark, small_dir):
+    tables = Tables(spark, small_dir)
+    span = staging.LoadMonth(202406, 2024, dt.date(2024, 4, 28), dt.date(2024, 6, 29))
+    calendar = tables.fiscal_calendar.where(F.col("fiscal_month_id").between(202405, 202406))
+    history = staging.invoice_history(tables.billing_lines, tables.business_units, calendar, span)
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if re.search(r"Exchange (range|hash)partitioning", line)]
+    # The other one is for the units' lines of business.
+    assert len(shuffles) == 2 and sum("ar_date" in line for line in shuffles) == 1
+
+
+def test_invoice_history_keeps_lines_without_customer_or_draft_date(spark, small_dir):
+    line = {
+        "line_id": 1, "invoice_status_code": " Accepted", "level_type": "billing", "ar_date": dt.date(2024, 6, 3), "contract_line": "C",
+        "business_unit": "U", "amount_text": "1,000.50", "fiscal_year": 2024,
+    }
+    changes = [{}, {}, {"line_id": 2}, {"line_id": 2, "legal_entity_name": "L"}, {"line_id": 3, "customer_number": ""}, {"line_id": 4, "amount_text": None, "draft_date": ""}]
+    rows = [tuple((line | change).get(f.name) for f in SCHEMAS["billing_lines"]) for change in changes]
+    billing_lines = spark.createDataFrame(rows, SCHEMAS["billing_lines"])
+    tables = Tables(spark, small_dir)
+    span = staging.LoadMonth(202406, 2024, dt.date(2024, 5, 26), dt.date(2024, 6, 29))
+    calendar = tables.fiscal_calendar.where(F.col("fiscal_month_id") == 202406)
+    history = staging.invoice_history(billing_lines, tables.business_units, calendar, span)
+    found = {(r.account_key, r.draft_date, r.invoice_date, r.fiscal_month_id, r.amount) for r in history.collect()}
+    assert found == {
+        (None, None, "06/03/2024", 202406, Decimal("3001.50")), ("", None, "06/03/2024", 202406, Decimal("1000.50")),
+        (None, "", "06/03/2024", 202406, None),
+    }
+    one_month = staging.stage_invoices(staging.month_invoice_lines(billing_lines, span), tables.business_units)
+    assert sorted(map(str, history.drop("fiscal_month_id").collect())) == sorted(map(str, one_month.collect()))
