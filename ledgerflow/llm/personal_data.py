op13_personal_data: label the windows of many documents at a time

Symptom: finding personal data took 673 CPU seconds for each GB of documents, nearly all in Python.
Evidence: in a profile, the model took 99 % of the Python time; half of the documents it read had three windows or fewer, and each step of the network costs nearly the same for three windows as for 256.
Fix: documents of a batch are labelled together, up to 256 windows at a time, and what only training needs is no longer kept while labelling.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 607 -> 215 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4108 -> 935 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 90 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 563 -> 197 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,7 +10,7 @@ is in the middle of, and spans run on across windows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,6 +33,7 @@ DIGIT = re.compile(r"[0-9]")
 #: Characters labelled at a time, twice as many as each window decides about.
 WINDOW = 128
 MIDDLE = WINDOW // 2
+SIDE = (WINDOW - MIDDLE) // 2
 #: Labels: 0 outside; 1 + 2 k starts a value of kind k, 2 + 2 k continues it.
 LABELS = 1 + 2 * len(KINDS)
 
@@ -161,22 +162,24 @@ class Tagger:
             weights[f"{side}_on"] = random.normal(0, hidden**-0.5, (hidden, 4 * hidden))
         return cls({name: weight.astype(np.float32) for name, weight in weights.items()})
 
-    def _run(self, side: str, codes: np.ndarray) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction over ``codes`` (windows by characters), and what is needed to go back."""
+    def _run(self, side: str, codes: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """Hidden states of one direction over ``codes`` (windows by characters); ``steps`` gets what is needed to go back."""
         own, on = self.weights[f"{side}_in"], self.weights[f"{side}_on"]
         size = len(on)
         h, c = np.zeros((2, len(codes), size), np.float32)
-        states, steps = np.empty((*codes.shape, size), np.float32), []
+        states = np.empty((*codes.shape, size), np.float32)
         for t in range(codes.shape[1]):
             gates = own[codes[:, t]] + h @ on
             opened = _sigmoid(gates[:, : 3 * size])
             new = np.tanh(gates[:, 3 * size :])
             i, f, o = opened[:, :size], opened[:, size : 2 * size], opened[:, 2 * size :]
             before, c = c, f * c + i * new
-            steps.append((h, before, i, f, o, new, np.tanh(c)))
-            h = o * steps[-1][-1]
+            bent = np.tanh(c)
+            if steps is not None:
+                steps.append((h, before, i, f, o, new, bent))
+            h = o * bent
             states[:, t] = h
-        return states, steps
+        return states
 
     def _run_back(self, side: str, codes: np.ndarray, steps: list, slope: np.ndarray) -> dict[str, np.ndarray]:
         on = self.weights[f"{side}_on"]
@@ -199,15 +202,15 @@ class Tagger:
         own_slope[classes] = np.add.reduceat(np.concatenate(every)[order], starts, axis=0)
         return {f"{side}_in": own_slope, f"{side}_on": on_slope}
 
-    def _scores(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[list, list]]:
-        left, left_steps = self._run("left", codes)
-        right, right_steps = self._run("right", codes[:, ::-1])
+    def _scores(self, codes: np.ndarray, steps: tuple[list | None, list | None] = (None, None)) -> tuple[np.ndarray, np.ndarray]:
+        left, right = self._run("left", codes, steps[0]), self._run("right", codes[:, ::-1], steps[1])
         states = np.concatenate([left, right[:, ::-1]], axis=2)
-        return states @ self.weights["out"] + self.weights["bias"], states, (left_steps, right_steps)
+        return states @ self.weights["out"] + self.weights["bias"], states
 
     def slopes(self, codes: np.ndarray, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean loss of the labelled windows and its gradient."""
-        scores, states, (left_steps, right_steps) = self._scores(codes)
+        left_steps, right_steps = [], []
+        scores, states = self._scores(codes, (left_steps, right_steps))
         moves = self.weights["moves"] + _forbidden()
         n, length, _ = scores.shape
         ahead, behind = np.empty_like(scores), np.zeros_like(scores)
@@ -257,7 +260,7 @@ class Tagger:
 
     def label(self, codes: np.ndarray) -> np.ndarray:
         """The most likely labels of each window as a whole."""
-        scores, _, _ = self._scores(codes)
+        scores, _ = self._scores(codes)
         moves = self.weights["moves"] + _forbidden()
         best, came = scores[:, 0], []
         for t in range(1, codes.shape[1]):
@@ -269,28 +272,54 @@ class Tagger:
             path.append(np.take_along_axis(previous, path[-1][:, None], axis=1)[:, 0])
         return np.stack(path[::-1], axis=1)
 
-    def spans(self, text: str, windows: int = 256) -> list[tuple[int, int, int]]:
-        """Values in the text as ``(kind, start, end)``.
+    def spans(self, texts: Iterable[str], windows: int = 256) -> Iterator[list[tuple[int, int, int]]]:
+        """Values in each text as ``(kind, start, end)``.
 
         Only windows near a trigger are labelled; the others hold no value.
+        Most texts have few, and a step through one window takes nearly as
+        long as through many, so texts are labelled together.
         """
-        near = {at + d for at in {match.start() // MIDDLE for match in TRIGGER.finditer(text)} for d in (-1, 0, 1)}
-        blocks = np.array(sorted(at for at in near if 0 <= at * MIDDLE < len(text)), dtype=np.int64)
-        side = (WINDOW - MIDDLE) // 2
-        codes = np.concatenate([np.zeros(side, np.int64), encode(text), np.zeros(WINDOW, np.int64)])
-        found: list[tuple[int, int, int]] = []
-        for at in range(0, len(blocks), windows):
-            some = blocks[at : at + windows]
-            labels = self.label(codes[some[:, None] * MIDDLE + np.arange(WINDOW)])[:, side : side + MIDDLE]
-            place = (some[:, None] * MIDDLE + np.arange(MIDDLE)).ravel()
-            labels = labels.ravel()
-            for p, label in zip(place[labels > 0].tolist(), labels[labels > 0].tolist(), strict=True):
-                kind = (label - 1) // 2
-                if label % 2 == 0 and found and found[-1][0] == kind and found[-1][2] == p:
-                    found[-1] = (kind, found[-1][1], p + 1)
-                else:
-                    found.append((kind, p, p + 1))
-        return found
+        waiting, count = [], 0
+        for text in texts:
+            waiting.append(windows_near_triggers(text))
+            count += len(waiting[-1][0])
+            if count >= windows:
+                yield from self._spans_together(waiting, windows)
+                waiting, count = [], 0
+        yield from self._spans_together(waiting, windows)
+
+    def _spans_together(self, waiting: list[tuple[np.ndarray, np.ndarray]], windows: int) -> Iterator[list[tuple[int, int, int]]]:
+        if not waiting:
+            return
+        codes = np.concatenate([codes for _, codes in waiting])
+        labels = np.empty((len(codes), MIDDLE), np.uint8)
+        for at in range(0, len(codes), windows):
+            labels[at : at + windows] = self.label(codes[at : at + windows])[:, SIDE : SIDE + MIDDLE]
+        done = 0
+        for blocks, _ in waiting:
+            yield labelled_spans(blocks, labels[done : done + len(blocks)])
+            done += len(blocks)
+
+
+def windows_near_triggers(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the blocks of ``MIDDLE`` characters near a trigger, and the character classes of the window around each."""
+    near = {at + d for at in {match.start() // MIDDLE for match in TRIGGER.finditer(text)} for d in (-1, 0, 1)}
+    blocks = np.array(sorted(at for at in near if 0 <= at * MIDDLE < len(text)), dtype=np.int64)
+    codes = np.concatenate([np.zeros(SIDE, np.uint8), encode(text).astype(np.uint8), np.zeros(WINDOW, np.uint8)])
+    return blocks, codes[blocks[:, None] * MIDDLE + np.arange(WINDOW)]
+
+
+def labelled_spans(blocks: np.ndarray, labels: np.ndarray) -> list[tuple[int, int, int]]:
+    """Labels of the characters in ``blocks`` as ``(kind, start, end)``; values run on into the next block."""
+    found: list[tuple[int, int, int]] = []
+    place, labels = (blocks[:, None] * MIDDLE + np.arange(MIDDLE)).ravel(), labels.ravel()
+    for p, label in zip(place[labels > 0].tolist(), labels[labels > 0].tolist(), strict=True):
+        kind = (label - 1) // 2
+        if label % 2 == 0 and found and found[-1][0] == kind and found[-1][2] == p:
+            found[-1] = (kind, found[-1][1], p + 1)
+        else:
+            found.append((kind, p, p + 1))
+    return found
 
 
 def training_window(text: str, spans: list[tuple[int, int, int]], centre: int, way: int | None) -> tuple[str, np.ndarray]:
@@ -359,21 +388,22 @@ def find_personal_data(docs: DataFrame, model: Tagger | None, text_column: str =
     """
 
     def search(texts: pa.Array) -> pa.Array:
-        rows = []
-        for text in texts.to_pylist():
-            if not text or not TRIGGER.search(text):
-                rows.append([])
-                continue
+        every_text = texts.to_pylist()
+        rows = [[] for _ in every_text]
+        held = [number for number, text in enumerate(every_text) if text and TRIGGER.search(text)]
+        labelled = model.spans(every_text[number] for number in held) if model else ([] for _ in held)
+        for number, spans in zip(held, labelled, strict=True):
+            text = every_text[number]
             base = base_spans(text)
             taken = np.zeros(len(text) + 1, dtype=bool)
             for _, start, end in base:
                 taken[start:end] = True
             added = [
-                (kind, start, end) for kind, start, end in (model.spans(text) if model else ())
+                (kind, start, end) for kind, start, end in spans
                 if not taken[start:end].any() and is_value(kind, text[start:end])
             ]
             every = sorted([(*span, True) for span in base] + [(*span, False) for span in added])
-            rows.append([{"kind": KINDS[k], "start": s, "end": e, "base": b} for k, s, e, b in every])
+            rows[number] = [{"kind": KINDS[k], "start": s, "end": e, "base": b} for k, s, e, b in every]
         return pa.array(rows, pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("base", pa.bool_())])))
 
     search.__annotations__ = {"texts": pa.Array, "return": pa.Array}

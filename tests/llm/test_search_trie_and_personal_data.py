@@ -153,3 +153,15 @@ def test_tagger_finds_other_spellings_in_held_out_texts(spark):
     assert sum(bool(got[i]) for i, *_ in clean[40:]) <= 1
     assert got[2000] == got[2001] == got[2003] == [] and as_tuples(2004) == [("ip", 8001, 8008)]
     assert personal_data.train(spark.createDataFrame(clean, schema)) is None
+
+
+def test_texts_are_labelled_together(monkeypatch):
+    # Numbers and addresses are made up for this test.
+    texts = [f"line {n} " + "word " * (n % 40) + f"a{n}@b.example, room {n}" for n in range(60)] + ["7 " * 900, "no sign", "9"]
+    model, sizes = personal_data.Tagger.new(), []
+    alone = [next(model.spans([text])) for text in texts]
+    label = personal_data.Tagger.label
+    monkeypatch.setattr(personal_data.Tagger, "label", lambda self, codes: sizes.append(len(codes)) or label(self, codes))
+    assert list(model.spans(texts)) == alone and any(alone)
+    assert len(sizes) <= 3 and max(sizes) <= 256
+    assert list(model.spans([])) == []
