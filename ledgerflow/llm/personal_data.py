op13_personal_data: run the model only where a value can still be found

Symptom: with documents labelled together, finding personal data still took 210 CPU seconds for each GB, most of it in the model.
Evidence: around most digits no value is possible (too few digits, no at sign), and most other places were labelled only to drop every span that overlaps a pattern's find.
Fix: a stretch of text between values found by patterns is labelled only if it has an at sign, nine digits or four numbers that could be an IP address; without these, no labelled span was ever accepted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 607 -> 215 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 38 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4108 -> 935 s, shuffle 1.09 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 90 -> 17 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 0.6 GB of input CPU 563 -> 197 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 44 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -29,6 +29,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: No value of any kind is without one of these.
 TRIGGER = re.compile(r"[0-9@]|[(\[]\s?at\s?[)\]]", re.IGNORECASE)
 DIGIT = re.compile(r"[0-9]")
+#: Every address has the first and every IP address the second, however they are written.
+AT = re.compile(r"@|[(\[]\s*at\s*[)\]]", re.IGNORECASE)
+SPELLED_IP = re.compile(r"[0-9](?:[\s.()\[\]dot]++[0-9]++){3}", re.IGNORECASE)
 
 #: Characters labelled at a time, twice as many as each window decides about.
 WINDOW = 128
@@ -272,16 +275,18 @@ class Tagger:
             path.append(np.take_along_axis(previous, path[-1][:, None], axis=1)[:, 0])
         return np.stack(path[::-1], axis=1)
 
-    def spans(self, texts: Iterable[str], windows: int = 256) -> Iterator[list[tuple[int, int, int]]]:
-        """Values in each text as ``(kind, start, end)``.
+    def spans(
+        self, texts: Iterable[tuple[str, list[tuple[int, int, int]]]], windows: int = 256
+    ) -> Iterator[list[tuple[int, int, int]]]:
+        """Labelled spans of each text, given with what the patterns found in it, as ``(kind, start, end)``.
 
-        Only windows near a trigger are labelled; the others hold no value.
+        Only windows that :func:`blocks_to_label` names are labelled.
         Most texts have few, and a step through one window takes nearly as
         long as through many, so texts are labelled together.
         """
         waiting, count = [], 0
-        for text in texts:
-            waiting.append(windows_near_triggers(text))
+        for text, base in texts:
+            waiting.append(windows_of(text, blocks_to_label(text, base)))
             count += len(waiting[-1][0])
             if count >= windows:
                 yield from self._spans_together(waiting, windows)
@@ -301,12 +306,38 @@ class Tagger:
             done += len(blocks)
 
 
-def windows_near_triggers(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of the blocks of ``MIDDLE`` characters near a trigger, and the character classes of the window around each."""
-    near = {at + d for at in {match.start() // MIDDLE for match in TRIGGER.finditer(text)} for d in (-1, 0, 1)}
-    blocks = np.array(sorted(at for at in near if 0 <= at * MIDDLE < len(text)), dtype=np.int64)
+def may_hold_value(text: str) -> bool:
+    """False if :func:`is_value` holds for no part of the text, of any kind."""
+    return bool(AT.search(text) or SPELLED_IP.search(text)) or len(_digits(text)) >= 9
+
+
+def blocks_to_label(text: str, base: list[tuple[int, int, int]]) -> list[int]:
+    """Numbers of the blocks of ``MIDDLE`` characters in which a value may stand that the patterns did not find.
+
+    Values are sought near triggers and never overlap one in ``base``.  That
+    leaves stretches between such values and the blocks far from triggers; one
+    that may hold a value is labelled as a whole, with the character on either
+    side, so that a span running out of it is seen to do so.
+    """
+    near = {match.start() // MIDDLE + d for match in TRIGGER.finditer(text) for d in (-1, 0, 1)}
+    near &= set(range(-(-len(text) // MIDDLE)))
+    closed = [(start, end) for _, start, end in base]
+    closed += [(at * MIDDLE, (at + 1) * MIDDLE) for at in range(-(-len(text) // MIDDLE)) if at not in near]
+    chosen, at = set(), 0
+    for start, end in [*sorted(closed), (len(text), len(text))]:
+        if start > at and may_hold_value(text[at:start]):
+            chosen.update(range((at - 1) // MIDDLE, start // MIDDLE + 1))
+        at = max(at, end)
+    return sorted(chosen & near)
+
+
+def windows_of(text: str, blocks: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The block numbers, and the character classes of the window around each."""
+    numbers = np.array(blocks, dtype=np.int64)
+    if not blocks:
+        return numbers, np.empty((0, WINDOW), np.uint8)
     codes = np.concatenate([np.zeros(SIDE, np.uint8), encode(text).astype(np.uint8), np.zeros(WINDOW, np.uint8)])
-    return blocks, codes[blocks[:, None] * MIDDLE + np.arange(WINDOW)]
+    return numbers, codes[numbers[:, None] * MIDDLE + np.arange(WINDOW)]
 
 
 def labelled_spans(blocks: np.ndarray, labels: np.ndarray) -> list[tuple[int, int, int]]:
@@ -390,11 +421,10 @@ def find_personal_data(docs: DataFrame, model: Tagger | None, text_column: str =
     def search(texts: pa.Array) -> pa.Array:
         every_text = texts.to_pylist()
         rows = [[] for _ in every_text]
-        held = [number for number, text in enumerate(every_text) if text and TRIGGER.search(text)]
-        labelled = model.spans(every_text[number] for number in held) if model else ([] for _ in held)
-        for number, spans in zip(held, labelled, strict=True):
+        held = {number: base_spans(text) for number, text in enumerate(every_text) if text and TRIGGER.search(text)}
+        labelled = model.spans((every_text[number], base) for number, base in held.items()) if model else ([] for _ in held)
+        for (number, base), spans in zip(held.items(), labelled, strict=True):
             text = every_text[number]
-            base = base_spans(text)
             taken = np.zeros(len(text) + 1, dtype=bool)
             for _, start, end in base:
                 taken[start:end] = True

@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm import lexical_search, personal_data, prefix_trie
@@ -155,13 +156,46 @@ def test_tagger_finds_other_spellings_in_held_out_texts(spark):
     assert personal_data.train(spark.createDataFrame(clean, schema)) is None
 
 
+# Numbers and addresses in the next two tests are made up.
 def test_texts_are_labelled_together(monkeypatch):
-    # Numbers and addresses are made up for this test.
-    texts = [f"line {n} " + "word " * (n % 40) + f"a{n}@b.example, room {n}" for n in range(60)] + ["7 " * 900, "no sign", "9"]
+    texts = [f"line {n} " + "word " * (n % 40) + f"a{n} (at) b.example, room {n}" for n in range(60)] + ["7 " * 900, "no sign", "9"]
+    given = [(text, personal_data.base_spans(text)) for text in texts]
     model, sizes = personal_data.Tagger.new(), []
-    alone = [next(model.spans([text])) for text in texts]
+    alone = [next(model.spans([one])) for one in given]
     label = personal_data.Tagger.label
     monkeypatch.setattr(personal_data.Tagger, "label", lambda self, codes: sizes.append(len(codes)) or label(self, codes))
-    assert list(model.spans(texts)) == alone and any(alone)
+    assert list(model.spans(given)) == alone and any(alone)
     assert len(sizes) <= 3 and max(sizes) <= 256
     assert list(model.spans([])) == []
+
+
+def test_only_places_that_may_hold_a_value_are_labelled(monkeypatch):
+    far = "word " * 40
+    for text in (f"in 2024, {far} room 12", f"{far} write to a@b.example {far}", f"3.5 and 4.5 {far} 1.2.3.4", "9", "é" * 300 + " 7"):
+        assert personal_data.blocks_to_label(text, personal_data.base_spans(text)) == []
+    assert personal_data.blocks_to_label(f"{far}{far} a [at] b {far}", []) == [5, 6, 7]
+
+    # Labels that run on over anything: what counts is the same as when all blocks near triggers are labelled.
+    pick = random.Random(3)
+    pieces = ["1", "22", "333-", ". ", "@", " (at) ", "[dot]", "b.c", "x@y.example", "1.2.3.4", "10 . 0 . 0 . 1", "+1 (555) 123-4567", "w " * 40]
+    given = [(text, personal_data.base_spans(text)) for text in ("".join(pick.choices(pieces, k=pick.randint(1, 40))) for _ in range(200))]
+
+    def counted(model):
+        for (text, base), spans in zip(given, model.spans(given), strict=True):
+            free = [span for span in spans if not any(span[1] < end and start < span[2] for _, start, end in base)]
+            yield [span for span in free if personal_data.is_value(span[0], text[span[1] : span[2]])]
+
+    def near_triggers(text, base):
+        near = {match.start() // personal_data.MIDDLE + d for match in personal_data.TRIGGER.finditer(text) for d in (-1, 0, 1)}
+        return sorted(at for at in near if 0 <= at * personal_data.MIDDLE < len(text))
+
+    found = 0
+    for kind in range(4):
+        of_class = np.array(pick.choices([2 + 2 * kind] * 12 + [1 + 2 * kind, 0], k=personal_data.CLASSES))
+        with monkeypatch.context() as patch:
+            patch.setattr(personal_data.Tagger, "label", lambda self, codes: of_class[codes])
+            few = list(counted(personal_data.Tagger({})))
+            patch.setattr(personal_data, "blocks_to_label", near_triggers)
+            assert few == list(counted(personal_data.Tagger({})))
+        found += sum(map(len, few))
+    assert found
